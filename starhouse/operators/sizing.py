@@ -1,0 +1,22 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after a bounded count proves it holds at most
+``max_rows`` rows; beyond that the join is left to Spark (sort-merge join, with
+adaptive execution free to switch strategy or split skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
