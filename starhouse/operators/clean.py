@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import blank_to_label, null_to_label, strip_spaces
-from starhouse.operators.sizing import broadcast_if_small
 
 
 def fill_defaults(df: DataFrame, values: dict[str, object]) -> DataFrame:
@@ -39,7 +38,7 @@ def canonicalize(df: DataFrame, col: str, aliases: DataFrame, scope: str, trim_k
 
     The lookup key is the lower-cased value, trimmed first when ``trim_key``.
     """
-    amap = broadcast_if_small(alias_map(aliases, scope))
+    amap = alias_map(aliases, scope)
     key = F.lower(strip_spaces(col) if trim_key else F.col(col))
     keyed = df.withColumn("_alias_key", key)
     joined = keyed.join(amap, keyed["_alias_key"] == amap["alias"], "left")

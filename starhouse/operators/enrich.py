@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starhouse.functions.numeric import to_scale
 from starhouse.functions.text import strip_spaces
-from starhouse.operators.sizing import broadcast_if_small
 
 
 def expand_code(df: DataFrame, col: str, lookup: DataFrame, abbr_col: str, trim: bool,
@@ -16,7 +15,7 @@ def expand_code(df: DataFrame, col: str, lookup: DataFrame, abbr_col: str, trim:
 
     Exact, case-sensitive inner join; a code listed k times yields k rows.
     """
-    lk = broadcast_if_small(lookup.select(F.col(code).alias("_code"), F.col(name).alias("_name")))
+    lk = lookup.select(F.col(code).alias("_code"), F.col(name).alias("_name"))
     joined = df.join(lk, df[col] == lk["_code"], "inner")
     fix = strip_spaces if trim else (lambda c: F.col(c))
     out = [fix("_name").alias(col) if c == col else F.col(c) for c in df.columns]

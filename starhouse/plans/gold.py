@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import calendar_columns
 from starhouse.operators.enrich import attach_coordinates, join_order_lines
 from starhouse.operators.keys import small_key, surrogate_key
-from starhouse.operators.sizing import broadcast_if_small
-
-DIM_MAX_BROADCAST_ROWS = 2_000_000
 
 IN_PROGRESS = ["shipped", "approved", "invoiced", "processing"]
 
@@ -90,16 +87,16 @@ def _lines(silver_items: DataFrame, silver_orders: DataFrame) -> DataFrame:
 def fact_sales(silver_items: DataFrame, silver_orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per item joined to its order, with the five dimension keys, price, freight and total.
 
-    The small status and calendar dimensions and, when their size allows, the
-    seller and product key maps are broadcast; the customer map grows with the
-    orders and is joined by shuffle.
+    The key maps carry no broadcast hint: adaptive execution broadcasts the
+    ones it measures as small (status, calendar, usually sellers) and keeps
+    shuffle joins for the ones that grow with the orders.
     """
     lines = _lines(silver_items, silver_orders)
     cust = dims["dim_customers"].select("customer_id", "customer_key")
-    sell = broadcast_if_small(dims["dim_sellers"].select("seller_id", "seller_key"), DIM_MAX_BROADCAST_ROWS)
-    prod = broadcast_if_small(dims["dim_products"].select("product_id", "product_key"), DIM_MAX_BROADCAST_ROWS)
-    stat = broadcast_if_small(dims["dim_status"].select(F.col("status").alias("order_status"), "status_key"))
-    cal = broadcast_if_small(dims["dim_calendar"].select(F.col("date_ymd").alias("purchase_date"), "date_key"))
+    sell = dims["dim_sellers"].select("seller_id", "seller_key")
+    prod = dims["dim_products"].select("product_id", "product_key")
+    stat = dims["dim_status"].select(F.col("status").alias("order_status"), "status_key")
+    cal = dims["dim_calendar"].select(F.col("date_ymd").alias("purchase_date"), "date_key")
     keyed = (lines.join(cust, "customer_id", "left")
              .join(sell, "seller_id", "left")
              .join(prod, "product_id", "left")
@@ -152,8 +149,8 @@ def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), sel
     prod = product_rows(silver["silver_products"]) \
         .select("product_id", *product_attrs, F.lit(True).alias("matched_product"))
     rows = (lines.join(cust, "customer_id", "left")
-            .join(broadcast_if_small(sell, DIM_MAX_BROADCAST_ROWS), "seller_id", "left")
-            .join(broadcast_if_small(prod, DIM_MAX_BROADCAST_ROWS), "product_id", "left"))
+            .join(sell, "seller_id", "left")
+            .join(prod, "product_id", "left"))
     if with_status:
         rows = rows.withColumn("status_group", F.when(F.col("order_status").isNotNull(),
                                                       status_group(F.col("order_status"))))

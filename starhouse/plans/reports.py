@@ -20,7 +20,6 @@ from starhouse.functions.text import blank_to_label, strip_spaces
 from starhouse.operators.aggregate import key_totals
 from starhouse.operators.impute import GAPS, MILESTONES, training_orders
 from starhouse.operators.quality import orphans
-from starhouse.operators.sizing import broadcast_if_small
 
 GRAINS = ["year", "quarter", "four_month", "month", "day"]
 
@@ -107,13 +106,13 @@ def sales_vs_indicator(over_time: DataFrame, indicators: DataFrame, indicator: s
            .agg(F.when(F.count_distinct("value") > 1, conflict).otherwise(F.min("value")).alias("indicator_value")))
     months = over_time.where(F.col("grain") == "month").select(
         F.date_format("period_start", "yyyyMM").alias("yyyymm"), "revenue")
-    return months.join(broadcast_if_small(ind), "yyyymm", "left").select("yyyymm", "revenue", "indicator_value")
+    return months.join(ind, "yyyymm", "left").select("yyyymm", "revenue", "indicator_value")
 
 
 def sales_by_category(rows: DataFrame, translation: DataFrame) -> DataFrame:
     """Sales by English category; facts without a product form the NULL group."""
     t = category_names(translation)
-    j = rows.join(broadcast_if_small(t), "product_category_name", "left")
+    j = rows.join(t, "product_category_name", "left")
     cat = F.when(F.col("matched_product"), F.coalesce(F.col("_english"), F.col("product_category_name")))
     return j.groupBy(cat.alias("category_english")).agg(*sales_measures())
 
@@ -218,7 +217,7 @@ def category_names(translation: DataFrame) -> DataFrame:
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Each product's cleaned category and its English name, falling back to the cleaned name."""
     p = products.select("product_id", blank_to_label("product_category_name").alias("product_category_name"))
-    j = p.join(broadcast_if_small(category_names(translation)), "product_category_name", "left")
+    j = p.join(category_names(translation), "product_category_name", "left")
     return j.select("product_id", "product_category_name",
                     F.coalesce(F.col("_english"), F.col("product_category_name")).alias("category_english"))
 

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starhouse import schemas
+
+KNOWN = set(schemas.BRONZE_FEEDS) | set(schemas.LOOKUPS)
+
 
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A feed as a lazy DataFrame; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(feed_path(root, name))
+    """A feed as a lazy DataFrame; Catalyst prunes its columns and pushes filters into the scan.
+
+    Known feeds are read with their declared schema, which also spares the
+    footer-reading job Spark would otherwise run to infer it.
+    """
+    reader = spark.read.schema(schemas.schema(name)) if name in KNOWN else spark.read
+    return reader.parquet(feed_path(root, name))
 
 
 def read_feeds(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
