@@ -289,6 +289,21 @@ def sales_by_seller_city(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_by(rows, ["seller_city", "seller_state"])
 
 
+def sales_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    rows = _rows(spark, root, seller_attrs=["seller_city", "seller_state"])
+    return reports.sales_by(rows.withColumn("seller_id", F.when(F.col("matched_seller"), F.col("seller_id"))),
+                            ["seller_id", "seller_city", "seller_state"])
+
+
+def sales_by_customer_city(spark: SparkSession, root: str) -> DataFrame:
+    rows = _rows(spark, root, customer_attrs=["customer_city", "customer_state"])
+    return reports.sales_by(rows, ["customer_city", "customer_state"])
+
+
+def delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    return reports.delivery_delays(silver_orders(spark, root))
+
+
 def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_by_customer(_rows(spark, root, customer_attrs=["customer_unique_id"]))
 

@@ -243,5 +243,21 @@ def suggest_city_fixes(customers: DataFrame, geo: DataFrame, max_edits: int = 2)
                        F.col("_best.distance").cast("int").alias("distance"))
 
 
+def delivery_delays(silver_orders: DataFrame) -> DataFrame:
+    """Per purchase month, delivered orders and how late they arrived against the promised date.
+
+    Uses the repaired silver timeline; ``late_share`` is the share of delivered
+    orders that arrived after the estimated delivery date.
+    """
+    d = silver_orders.where((F.col("order_status") == "delivered")
+                            & F.col("order_delivered_customer_date").isNotNull()
+                            & F.col("order_estimated_delivery_date").isNotNull())
+    delay_days = F.expr("timestampdiff(SECOND, order_estimated_delivery_date, order_delivered_customer_date)") / 86400.0
+    return (d.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("delivered"),
+                 F.avg(delay_days).alias("mean_delay_days"),
+                 F.avg((delay_days > 0).cast("double")).alias("late_share")))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
