@@ -226,6 +226,24 @@ def _silver(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED
 
 # gold star --------------------------------------------------------------------
 
+def _star_silver(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """Silver inputs for the fact rows when silver is not stored.
+
+    Fact rows read only the order id, customer, status and purchase time of an
+    order, which the silver timeline repair never changes, and the product id
+    and cleaned category of a product, which imputation never changes; both
+    tables keep every row.  So these come straight from the feeds, and the
+    plans skip fitting gap medians and size statistics they would not use.
+    """
+    f = _feeds(spark, root)
+    s = silver.build_silver(f, PINNED_LOAD_DATE)
+    return LazyTables({
+        **{name: (lambda n=name: s[n]) for name in s},
+        "silver_orders": lambda: f["shop_orders"],
+        "silver_products": lambda: silver.clean_category(f["products"]),
+    })
+
+
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _silver(spark, root)
     return gold.dim_customers(s["silver_customers"], s["silver_geolocation"])
@@ -248,19 +266,27 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
     return gold.dim_calendar(read_feed(spark, root, "shop_orders"))
 
 
+def _gold_silver(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """Silver inputs for the star: as ``_star_silver`` for orders, but with the imputed products the
+    product dimension shows."""
+    f = _feeds(spark, root)
+    s = silver.build_silver(f, PINNED_LOAD_DATE)
+    return LazyTables({**{name: (lambda n=name: s[n]) for name in s}, "silver_orders": lambda: f["shop_orders"]})
+
+
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return gold.build_gold(_silver(spark, root))["fact_sales"]
+    return gold.build_gold(_gold_silver(spark, root))["fact_sales"]
 
 
 def shipping_distance(spark: SparkSession, root: str) -> DataFrame:
-    g = gold.build_gold(_silver(spark, root))
+    g = gold.build_gold(_gold_silver(spark, root))
     return reports.shipping_distance(g["fact_sales"], g["dim_sellers"], g["dim_customers"])
 
 
 # sales reports ------------------------------------------------------------------
 
 def _rows(spark: SparkSession, root: str, **attrs) -> DataFrame:
-    return gold.sales_rows(_silver(spark, root), **attrs)
+    return gold.sales_rows(_star_silver(spark, root), **attrs)
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:

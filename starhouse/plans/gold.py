@@ -25,18 +25,27 @@ def _positions(silver_geo: DataFrame) -> DataFrame:
                              F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng"))
 
 
-def customer_rows(silver_customers: DataFrame, silver_geo: DataFrame) -> DataFrame:
-    """Dimension attributes of each silver customer, without the key."""
+def customer_rows(silver_customers: DataFrame, silver_geo: DataFrame, with_position: bool = True) -> DataFrame:
+    """Dimension attributes of each silver customer, without the key.
+
+    The position join never changes the row count (one position per ZIP), so
+    callers that need no position skip it.
+    """
+    cols = ["customer_id", "customer_unique_id", "customer_city", "customer_state"]
+    if not with_position:
+        return silver_customers.select(*cols)
     c = attach_coordinates(silver_customers, "customer_zip_code_prefix", _positions(silver_geo),
                            "customer_city_lat", "customer_city_lng")
-    return c.select("customer_id", "customer_unique_id", "customer_city", "customer_state",
-                    "customer_city_lat", "customer_city_lng")
+    return c.select(*cols, "customer_city_lat", "customer_city_lng")
 
 
-def seller_rows(silver_sellers: DataFrame, silver_geo: DataFrame) -> DataFrame:
+def seller_rows(silver_sellers: DataFrame, silver_geo: DataFrame, with_position: bool = True) -> DataFrame:
+    cols = ["seller_id", "seller_city", "seller_state"]
+    if not with_position:
+        return silver_sellers.select(*cols)
     s = attach_coordinates(silver_sellers, "seller_zip_code_prefix", _positions(silver_geo),
                            "seller_city_lat", "seller_city_lng")
-    return s.select("seller_id", "seller_city", "seller_state", "seller_city_lat", "seller_city_lng")
+    return s.select(*cols, "seller_city_lat", "seller_city_lng")
 
 
 def product_rows(silver_products: DataFrame) -> DataFrame:
@@ -142,11 +151,13 @@ def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), sel
     lines = _lines(silver["silver_order_items"], silver["silver_orders"]).select(
         "order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_status",
         "purchase_date", "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("total"))
-    cust = customer_rows(silver["silver_customers"], silver["silver_geolocation"]) \
+    def positioned(attrs) -> bool:
+        return any(a.endswith(("_lat", "_lng")) for a in attrs)
+    cust = customer_rows(silver["silver_customers"], silver["silver_geolocation"], positioned(customer_attrs)) \
         .select("customer_id", *customer_attrs, F.lit(True).alias("matched_customer"))
-    sell = seller_rows(silver["silver_sellers"], silver["silver_geolocation"]) \
+    sell = seller_rows(silver["silver_sellers"], silver["silver_geolocation"], positioned(seller_attrs)) \
         .select("seller_id", *seller_attrs, F.lit(True).alias("matched_seller"))
-    prod = product_rows(silver["silver_products"]) \
+    prod = silver["silver_products"] \
         .select("product_id", *product_attrs, F.lit(True).alias("matched_product"))
     rows = (lines.join(cust, "customer_id", "left")
             .join(sell, "seller_id", "left")
