@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import calendar_columns
-from starhouse.operators.enrich import attach_coordinates, join_order_lines
+from starhouse.operators.enrich import attach_coordinates
 from starhouse.operators.keys import small_key, surrogate_key
 
 IN_PROGRESS = ["shipped", "approved", "invoiced", "processing"]
@@ -88,8 +88,17 @@ def dim_calendar(silver_orders: DataFrame) -> DataFrame:
     return keyed.select("date_key", "date_ymd", *calendar_columns(F.col("date_ymd")))
 
 
-def _lines(silver_items: DataFrame, silver_orders: DataFrame) -> DataFrame:
-    return join_order_lines(silver_items, silver_orders).withColumn(
+def _lines(silver_items: DataFrame, silver_orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Items joined to their orders; ``customers`` (keyed by customer_id) is first joined to the orders.
+
+    Joining customers at order grain before the items are attached gives the
+    same rows as joining them to the item lines, but the item lines — the
+    largest table — are shuffled once (on order_id) instead of twice.
+    """
+    orders = silver_orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
+    if customers is not None:
+        orders = orders.join(customers, "customer_id", "left")
+    return silver_items.join(orders, "order_id", "inner").withColumn(
         "purchase_date", F.to_date("order_purchase_timestamp"))
 
 
@@ -100,14 +109,13 @@ def fact_sales(silver_items: DataFrame, silver_orders: DataFrame, dims: dict[str
     ones it measures as small (status, calendar, usually sellers) and keeps
     shuffle joins for the ones that grow with the orders.
     """
-    lines = _lines(silver_items, silver_orders)
     cust = dims["dim_customers"].select("customer_id", "customer_key")
+    lines = _lines(silver_items, silver_orders, cust)
     sell = dims["dim_sellers"].select("seller_id", "seller_key")
     prod = dims["dim_products"].select("product_id", "product_key")
     stat = dims["dim_status"].select(F.col("status").alias("order_status"), "status_key")
     cal = dims["dim_calendar"].select(F.col("date_ymd").alias("purchase_date"), "date_key")
-    keyed = (lines.join(cust, "customer_id", "left")
-             .join(sell, "seller_id", "left")
+    keyed = (lines.join(sell, "seller_id", "left")
              .join(prod, "product_id", "left")
              .join(stat, "order_status", "left")
              .join(cal, "purchase_date", "left"))
@@ -148,9 +156,6 @@ def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), sel
     would be non-NULL.  Columns: order_id, order_item_id, total, price,
     freight_value, purchase_date, the requested attributes, matched_* flags.
     """
-    lines = _lines(silver["silver_order_items"], silver["silver_orders"]).select(
-        "order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_status",
-        "purchase_date", "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("total"))
     def positioned(attrs) -> bool:
         return any(a.endswith(("_lat", "_lng")) for a in attrs)
     cust = customer_rows(silver["silver_customers"], silver["silver_geolocation"], positioned(customer_attrs)) \
@@ -159,8 +164,11 @@ def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), sel
         .select("seller_id", *seller_attrs, F.lit(True).alias("matched_seller"))
     prod = silver["silver_products"] \
         .select("product_id", *product_attrs, F.lit(True).alias("matched_product"))
-    rows = (lines.join(cust, "customer_id", "left")
-            .join(sell, "seller_id", "left")
+    lines = _lines(silver["silver_order_items"], silver["silver_orders"], cust).select(
+        "order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_status",
+        "purchase_date", "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("total"),
+        *customer_attrs, "matched_customer")
+    rows = (lines.join(sell, "seller_id", "left")
             .join(prod, "product_id", "left"))
     if with_status:
         rows = rows.withColumn("status_group", F.when(F.col("order_status").isNotNull(),
