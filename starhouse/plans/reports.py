@@ -225,17 +225,25 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
 def suggest_city_fixes(customers: DataFrame, geo: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each customer city unknown to geolocation, the closest spelling sampled in the same ZIP.
 
-    Only distinct (ZIP, spelling) pairs are compared, and Spark's thresholded
-    ``levenshtein`` stops early once a pair is beyond ``max_edits``.
+    Only distinct (ZIP, spelling) pairs are compared.  Two spellings within
+    ``max_edits`` edits differ in length by at most ``max_edits``, so the join
+    is on (ZIP, length) with each unknown spelling offered at the lengths it
+    could match: no pair that could qualify is skipped, and the many spellings
+    of a busy ZIP are not all paired with each other.  Spark's thresholded
+    ``levenshtein`` then stops early on pairs beyond ``max_edits``.
     """
     unknown = (orphans(customers.where(F.col("customer_zip_code_prefix").isNotNull()), "customer_city",
                        geo, "geolocation_city")
                .select("customer_zip_code_prefix", "customer_city").distinct())
+    key = F.lower(strip_spaces("customer_city"))
+    unknown = unknown.withColumn("_len", F.explode(F.sequence(F.length(key) - max_edits,
+                                                              F.length(key) + max_edits)))
     known = (geo.where(F.col("geolocation_city").isNotNull() & F.col("geolocation_zip_code_prefix").isNotNull())
              .select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
-                     F.col("geolocation_city").alias("suggestion")).distinct())
-    pairs = unknown.join(known, "customer_zip_code_prefix")
-    dist = F.levenshtein(F.lower(strip_spaces("customer_city")), F.lower(F.col("suggestion")), max_edits)
+                     F.col("geolocation_city").alias("suggestion")).distinct()
+             .withColumn("_len", F.length(F.lower(F.col("suggestion")))))
+    pairs = unknown.join(known, ["customer_zip_code_prefix", "_len"])
+    dist = F.levenshtein(key, F.lower(F.col("suggestion")), max_edits)
     close = pairs.withColumn("distance", dist).where(F.col("distance") >= 0)
     best = close.groupBy("customer_zip_code_prefix", "customer_city").agg(
         F.min(F.struct("distance", "suggestion")).alias("_best"))
