@@ -139,7 +139,9 @@ def ordered_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 # imputation -------------------------------------------------------------------
 
 def category_size_medians(spark: SparkSession, root: str) -> DataFrame:
-    return silver.size_medians(read_feed(spark, root, "products"))
+    m = silver.size_medians(read_feed(spark, root, "products"))
+    return m.select(silver.CATEGORY, *[F.col(f"median_{c}").alias(c.replace("product_", "median_"))
+                                       for c in silver.MEASURES])
 
 
 def category_weight_slopes(spark: SparkSession, root: str) -> DataFrame:

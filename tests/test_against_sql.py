@@ -31,8 +31,12 @@ def dataset(request, sf001, odd):
 @pytest.mark.parametrize("name", CASES)
 def test_matches_sql(spark, dataset, name):
     root, con = dataset
-    expected = con.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
-    actual = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
+    cursor = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    expected_columns = [d[0] for d in cursor.description]
+    expected = cursor.fetchall()
+    df = getattr(jobs, name)(spark, root)
+    assert df.columns == expected_columns
+    actual = [tuple(r) for r in df.collect()]
     assert len(actual) == len(expected), f"{name}: {len(actual)} rows vs {len(expected)}"
     problem = diff(actual, expected)
     assert not problem, f"{name}: {problem}"
