@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators import quality as q
 from starhouse.plans.reports import union_all
-from starhouse.sources.contract import contract_violations
+from starhouse.sources.contract import contract_violations, problems
 from starhouse import schemas
 
 ORDER_TIMES = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -128,14 +128,61 @@ def enforce_bronze_contract(bronze: dict[str, DataFrame]) -> DataFrame:
 WARNING_RULES = {("products", "value_range"), ("order_payments", "value_range")}
 
 
+def _row_rule_counts(df: DataFrame, table: str) -> list[tuple[str, F.Column]]:
+    """(rule, violation count) for every rule that looks at one row of ``table`` at a time."""
+    rules: list[tuple[str, F.Column]] = []
+    cols = set(df.columns)
+    if table in REQUIRED_FILLED:
+        req = [c for c in df.columns if c in REQUIRED_FILLED[table]]
+        any_null = F.lit(False)
+        for c in req:
+            any_null = any_null | F.col(c).isNull()
+        rules.append(("not_null", F.count_if(any_null)))
+    if table in RANGE_RULES:
+        hits = [F.count_if(F.col(c) <= 0 if r == "positive" else F.col(c) < 0) for c, r in RANGE_RULES[table]]
+        rules.append(("value_range", sum(hits[1:], hits[0])))
+    if table == "shop_orders":
+        delivered = F.col("order_status") == "delivered"
+        missing = F.lit(False)
+        for c in DELIVERY_TIMES:
+            missing = missing | F.col(c).isNull()
+        rules.append(("delivered_timestamps", F.count_if(delivered & missing)))
+        pairs = [(a, b) for i, a in enumerate(ORDER_TIMES) for b in ORDER_TIMES[i + 1:]]
+        hits = [F.count_if(delivered & (F.col(a) > F.col(b))) for a, b in pairs]
+        rules.append(("chronology", sum(hits[1:], hits[0])))
+    if table == "order_reviews":
+        rules.append(("chronology", F.count_if(F.col("review_creation_date") > F.col("review_answer_timestamp"))))
+    if table == "order_payments":
+        rules.append(("payment_value", F.count_if((F.col("payment_value") <= 0) & F.col("payment_type").isNotNull()
+                                                  & ~F.col("payment_type").isin("voucher", "not_defined"))))
+    trimmed = {"order_reviews": ["review_comment_title", "review_comment_message"],
+               "category_translation": ["product_category_name", "product_category_name_english"]}
+    if table in trimmed:
+        hits = [F.count_if(F.trim(F.col(c)) != F.col(c)) for c in trimmed[table]]
+        rules.append(("trimmed_text", hits[0] + hits[1]))
+    broken = [F.count_if(pred) for c, _, pred in problems(df, table) if c in cols]
+    if broken:
+        rules.append(("contract", sum(broken[1:], broken[0])))
+    return rules
+
+
 def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
     """(layer, table_name, rule, severity, violations, passed) for every rule of the suite.
 
-    Each rule's violations are counted from its own check; two rules are
-    expected to find rows (accepted zero values) and are warnings, the rest errors.
+    Row-level rules of a table are counted together in one aggregation pass
+    over that table; rules over sets of rows (row counts, repeated keys,
+    orphans) add one aggregation each.  Two rules are expected to find rows
+    (accepted zero values) and are warnings, the rest errors.
     """
-    spark = bronze["products"].sparkSession
     counted: list[DataFrame] = []
+    for table in schemas.BRONZE_FEEDS:
+        rules = _row_rule_counts(bronze[table], table)
+        if not rules:
+            continue
+        agg = bronze[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
+        cells = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"r{i}").cast("long").alias("violations"))
+                          for i, (r, _) in enumerate(rules)])
+        counted.append(agg.select(F.lit("bronze").alias("layer"), F.lit(table).alias("table_name"), F.inline(cells)))
 
     def add(layer: str, rule: str, df: DataFrame, table: str | None = None) -> None:
         grp = F.lit(table) if table else F.col("table_name")
@@ -147,21 +194,12 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
                              F.when(F.col("same"), 0).otherwise(F.abs(F.col("bronze_rows") - F.col("silver_rows")))
                              .cast("long").alias("violations")))
     add("bronze", "unique_key", check_unique_keys(bronze))
-    add("bronze", "not_null", check_not_null(bronze))
-    add("bronze", "delivered_timestamps", check_delivered_timestamps(bronze["shop_orders"]), "shop_orders")
-    add("bronze", "value_range", check_value_ranges(bronze))
-    add("bronze", "payment_value", check_payment_values(bronze["order_payments"]), "order_payments")
-    add("bronze", "chronology", check_chronology(bronze["shop_orders"], bronze["order_reviews"]))
-    add("bronze", "trimmed_text", check_trimmed_text(bronze["order_reviews"], bronze["category_translation"]))
     add("silver", "orphan_city", check_orphan_seller_cities(silver["silver_sellers"], bronze["geolocation"]),
         "sellers")
     add("bronze", "orphan_zip", check_orphan_customer_zips(bronze["customers"], bronze["geolocation"]), "customers")
     add("bronze", "repairable_zip", find_repairable_zips(bronze["customers"], bronze["geolocation"]), "customers")
     add("bronze", "key_fanout", check_lookup_key_fanout(bronze))
-    counted.append(enforce_bronze_contract(bronze).groupBy("table_name")
-                   .agg(F.sum("rows").alias("violations"))
-                   .select(F.lit("bronze").alias("layer"), "table_name", F.lit("contract").alias("rule"),
-                           "violations"))
+    spark = bronze["products"].sparkSession
     rules = spark.createDataFrame(_RULE_LIST, "layer string, table_name string, rule string")
     found = union_all(counted).groupBy("layer", "table_name", "rule").agg(F.sum("violations").alias("violations"))
     report = rules.join(found, ["layer", "table_name", "rule"], "full").fillna(0, ["violations"])
