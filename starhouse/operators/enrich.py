@@ -43,3 +43,17 @@ ORDER_CONTEXT = ["customer_id", "order_status", "order_purchase_timestamp"]
 def join_order_lines(items: DataFrame, orders: DataFrame, context: list[str] = ORDER_CONTEXT) -> DataFrame:
     """Give each item line its order's context; orphan items and empty orders drop out."""
     return items.join(orders.select("order_id", *context), "order_id", "inner")
+
+
+def resolve_keys(df: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """Map natural keys to surrogate keys with left joins; a miss keeps the row with a NULL key.
+
+    ``lookups`` holds (dimension, natural key column in the dimension, column in
+    ``df``, surrogate key column).  A natural key present k times in a
+    dimension yields k rows, exactly as a join on the key would.
+    """
+    out = df
+    for dim, natural, col, key in lookups:
+        m = dim.select(F.col(natural).alias(f"_nk_{key}"), key)
+        out = out.join(m, out[col] == m[f"_nk_{key}"], "left").drop(f"_nk_{key}")
+    return out

@@ -68,17 +68,20 @@ def impute_by_slope(df: DataFrame, by: str, raw_cols: list[str], y: str, slopes:
     return joined.withColumn(y, fixed.cast("int")).select(*df.columns)
 
 
-def impute_global_median(df: DataFrame, col: str) -> DataFrame:
+def impute_global_median(df: DataFrame, col: str, invalid: F.Column | None = None) -> DataFrame:
     """A NULL takes the median of all non-NULL values of the column, rounded half away from zero.
 
-    The median is a one-row aggregate broadcast to every row.  ``median``
-    buffers distinct values, which suits bounded scores.
+    With ``invalid`` (e.g. ``score <= 0``), values matching it are replaced
+    too; the median is still taken over all non-NULL values.  The median is a
+    one-row aggregate broadcast to every row; ``median`` buffers distinct
+    values, which suits bounded scores.
     """
     m = df.agg(F.median(col).alias("_median"))
     joined = df.crossJoin(F.broadcast(m))
     dtype = df.schema[col].dataType
-    return joined.withColumn(col, F.coalesce(F.col(col), round_half_away(F.col("_median"), dtype))) \
-        .select(*df.columns)
+    fill = round_half_away(F.col("_median"), dtype)
+    replace = F.col(col).isNull() if invalid is None else (F.col(col).isNull() | invalid)
+    return joined.withColumn(col, F.when(replace, fill).otherwise(F.col(col))).select(*df.columns)
 
 
 MILESTONES = ["order_purchase_timestamp", "order_approved_at",
@@ -115,18 +118,23 @@ def median_gaps(orders: DataFrame, milestones: list[str] = MILESTONES) -> DataFr
     ])
 
 
-def repair_timeline(orders: DataFrame, gaps_micros: DataFrame, milestones: list[str] = MILESTONES) -> DataFrame:
+def repair_timeline(orders: DataFrame, gaps_micros: DataFrame, milestones: list[str] = MILESTONES,
+                    apply_where: F.Column | None = None) -> DataFrame:
     """Left to right, a milestone that is NULL or not after the repaired previous one becomes that one plus its gap.
 
     A comparison with a NULL side keeps the value; NULL plus a gap is NULL.
-    The first milestone never changes.
+    The first milestone never changes.  Every order is repaired unless
+    ``apply_where`` restricts the repair (e.g. to delivered orders).
     """
     joined = orders.crossJoin(F.broadcast(gaps_micros))
     prev = F.col(milestones[0])
     repaired = {}
     for gap, m in zip(GAPS, milestones[1:]):
         shifted = F.timestamp_add("MICROSECOND", F.round(F.col(gap)).cast("long"), prev)
-        cur = F.when(F.col(m).isNull() | (F.col(m) <= prev), shifted).otherwise(F.col(m))
+        bad = F.col(m).isNull() | (F.col(m) <= prev)
+        if apply_where is not None:
+            bad = bad & apply_where
+        cur = F.when(bad, shifted).otherwise(F.col(m))
         repaired[m] = cur
         prev = cur
     return joined.withColumns(repaired).select(*orders.columns)

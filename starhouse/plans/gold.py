@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.functions.dates import calendar_columns
-from starhouse.operators.enrich import attach_coordinates
+from starhouse.operators.enrich import attach_coordinates, resolve_keys
 from starhouse.operators.keys import small_key, surrogate_key
 
-IN_PROGRESS = ["shipped", "approved", "invoiced", "processing"]
+# Status groups: exact status values per group; anything else falls to DEFAULT_STATUS_GROUP.
+STATUS_GROUPS = {"final": ["delivered"], "in_progress": ["shipped", "approved", "invoiced", "processing"]}
+DEFAULT_STATUS_GROUP = "canceled"
 
 
 def _positions(silver_geo: DataFrame) -> DataFrame:
@@ -65,20 +67,26 @@ def dim_products(silver_products: DataFrame) -> DataFrame:
     return surrogate_key(product_rows(silver_products), ["product_id"], "product_key")
 
 
-def status_group(status: F.Column) -> F.Column:
-    """'final' for delivered, 'in_progress' for the four open statuses, 'canceled' for anything else."""
-    return (F.when(status == "delivered", "final")
-            .when(status.isin(IN_PROGRESS), "in_progress")
-            .otherwise("canceled"))
+def status_group(status: F.Column, groups: dict[str, list[str]] | None = None,
+                 default: str = DEFAULT_STATUS_GROUP) -> F.Column:
+    """The group of a status by exact match ('final' for delivered, 'in_progress' for the four open
+    statuses); anything else, NULL and other spellings included, is ``default``."""
+    expr = None
+    for group, members in (groups or STATUS_GROUPS).items():
+        cond = status.isin(members)
+        expr = F.when(cond, group) if expr is None else expr.when(cond, group)
+    return expr.otherwise(default)
 
 
-def dim_status(silver_orders: DataFrame) -> DataFrame:
+def dim_status(silver_orders: DataFrame, groups: dict[str, list[str]] | None = None,
+               default: str = DEFAULT_STATUS_GROUP) -> DataFrame:
     """One keyed row per observed status (NULL included), keyed in binary order with NULL last.
 
     The distinct statuses are aggregated first, so the single window numbers a handful of rows.
     """
     statuses = silver_orders.select(F.col("order_status").alias("status")).distinct()
-    return small_key(statuses.withColumn("status_group", status_group(F.col("status"))), ["status"], "status_key")
+    grouped = statuses.withColumn("status_group", status_group(F.col("status"), groups, default))
+    return small_key(grouped, ["status"], "status_key")
 
 
 def dim_calendar(silver_orders: DataFrame) -> DataFrame:
@@ -111,14 +119,12 @@ def fact_sales(silver_items: DataFrame, silver_orders: DataFrame, dims: dict[str
     """
     cust = dims["dim_customers"].select("customer_id", "customer_key")
     lines = _lines(silver_items, silver_orders, cust)
-    sell = dims["dim_sellers"].select("seller_id", "seller_key")
-    prod = dims["dim_products"].select("product_id", "product_key")
-    stat = dims["dim_status"].select(F.col("status").alias("order_status"), "status_key")
-    cal = dims["dim_calendar"].select(F.col("date_ymd").alias("purchase_date"), "date_key")
-    keyed = (lines.join(sell, "seller_id", "left")
-             .join(prod, "product_id", "left")
-             .join(stat, "order_status", "left")
-             .join(cal, "purchase_date", "left"))
+    keyed = resolve_keys(lines, [
+        (dims["dim_sellers"], "seller_id", "seller_id", "seller_key"),
+        (dims["dim_products"], "product_id", "product_id", "product_key"),
+        (dims["dim_status"], "status", "order_status", "status_key"),
+        (dims["dim_calendar"], "date_ymd", "purchase_date", "date_key"),
+    ])
     rows = keyed.select(
         "order_id", "order_item_id", "customer_key", "seller_key", "product_key", "status_key",
         F.col("date_key").alias("date_purchase_key"), "price", "freight_value",

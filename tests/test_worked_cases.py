@@ -159,3 +159,27 @@ def test_unknown_seller_state_drops_row_and_leaves_fact_key_null(spark):
     dim = gold.dim_sellers(silver_sellers, silver.silver_geolocation(geo, "2024-01-15")).collect()
     assert [(r["seller_key"], r["seller_id"], r["seller_state"]) for r in dim] == [(1, "s1", "Alpha")]
     assert (dim[0]["seller_city_lat"], dim[0]["seller_city_lng"]) == (Decimal(0), Decimal(0))
+
+
+def test_repair_can_be_restricted_to_delivered(spark):
+    df = _orders(spark, [
+        ("o1", "delivered", 0, 1, 25, 73),
+        ("o2", "delivered", 0, 3, 51, 147),
+        ("o4", "canceled", 0, None, None, None),
+    ])
+    out = {r["order_id"]: r for r in repair_timeline(df, median_gaps_micros(df),
+                                                    apply_where=F.col("order_status") == "delivered").collect()}
+    assert out["o4"]["order_approved_at"] is None and out["o4"]["order_delivered_customer_date"] is None
+
+
+def test_invalid_scores_can_be_imputed_too(spark):
+    df = spark.createDataFrame([("r1", 2), ("r2", 4), ("r3", 0), ("r4", None)], "review_id string, review_score int")
+    got = sorted(r["review_score"] for r in impute_global_median(df, "review_score", F.col("review_score") <= 0).collect())
+    assert got == [2, 2, 2, 4]
+
+
+def test_status_groups_are_parameters(spark):
+    df = spark.createDataFrame([("delivered",), ("lost",)], "order_status string")
+    rows = {r["status"]: r["status_group"] for r in gold.dim_status(
+        df, {"final": ["delivered"]}, default="in_progress").collect()}
+    assert rows == {"delivered": "final", "lost": "in_progress"}
