@@ -11,16 +11,20 @@ partial row keeps its order id.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.operators.enrich import join_order_lines
 
+def order_dates(orders: DataFrame) -> DataFrame:
+    """(order_id, purchase_date) of every order row; repeated order rows stay repeated."""
+    return orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
 
-def _partial(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    joined = join_order_lines(lines, orders, ["order_purchase_timestamp"])
-    return (joined.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_id")
+
+def _partial(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    joined = lines.select("order_id", "price", "freight_value").join(dates, "order_id", "inner")
+    return (joined.groupBy("purchase_date", "order_id")
             .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
                  F.count(F.lit(1)).alias("items")))
 
@@ -28,19 +32,29 @@ def _partial(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, items_source: str, items_schema: T.StructType, orders: DataFrame,
                        state_path: str, checkpoint_path: str, source_format: str = "parquet",
                        max_files_per_trigger: int | None = None) -> None:
-    """Fold every new item file into the per-batch partial results, then stop."""
+    """Fold every new item file into the per-batch partial results, then stop.
+
+    The orders side is reduced to (order_id, purchase_date), hash-partitioned
+    on order_id and persisted once for the run, so each micro-batch shuffles
+    only its own lines instead of the whole orders table.
+    """
     reader = spark.readStream.schema(items_schema).format(source_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(items_source)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dates = order_dates(orders).repartition(partitions, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _partial(batch, orders).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        _partial(batch, dates).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
 
-    query = (lines.writeStream.foreachBatch(fold)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query = (lines.writeStream.foreachBatch(fold)
+                 .option("checkpointLocation", checkpoint_path)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        dates.unpersist()
 
 
 def daily_sales(spark: SparkSession, state_path: str) -> DataFrame:
@@ -54,7 +68,7 @@ def daily_sales(spark: SparkSession, state_path: str) -> DataFrame:
 
 def daily_sales_batch(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The same figures computed in one batch, for comparison with the streamed result."""
-    p = _partial(lines, orders)
+    p = _partial(lines, order_dates(orders))
     return (p.groupBy("purchase_date")
             .agg(F.sum("revenue").cast(T.DecimalType(21, 2)).alias("revenue"),
                  F.sum("items").alias("items"), F.count_distinct("order_id").alias("orders")))
