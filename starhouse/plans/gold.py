@@ -10,6 +10,9 @@ in a dimension yields k rows) without numbering anything.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,14 +136,23 @@ def fact_sales(silver_items: DataFrame, silver_orders: DataFrame, dims: dict[str
     return surrogate_key(rows, ["order_id", "order_item_id"], "order_key")
 
 
-def build_dimensions(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "dim_customers": dim_customers(silver["silver_customers"], silver["silver_geolocation"]),
-        "dim_sellers": dim_sellers(silver["silver_sellers"], silver["silver_geolocation"]),
-        "dim_products": dim_products(silver["silver_products"]),
-        "dim_status": dim_status(silver["silver_orders"]),
-        "dim_calendar": dim_calendar(silver["silver_orders"]),
+def build_dimensions(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dimensions; the three keyed by ``surrogate_key`` stage their rows concurrently.
+
+    Staging runs Spark jobs, and the three are independent, so they are
+    submitted from a few threads and share the cluster instead of queueing.
+    """
+    keyed = {
+        "dim_customers": lambda: dim_customers(silver["silver_customers"], silver["silver_geolocation"]),
+        "dim_sellers": lambda: dim_sellers(silver["silver_sellers"], silver["silver_geolocation"]),
+        "dim_products": lambda: dim_products(silver["silver_products"]),
     }
+    with ThreadPoolExecutor(max_workers=len(keyed)) as pool:
+        futures = {name: pool.submit(build) for name, build in keyed.items()}
+        dims = {name: f.result() for name, f in futures.items()}
+    dims["dim_status"] = dim_status(silver["silver_orders"])
+    dims["dim_calendar"] = dim_calendar(silver["silver_orders"])
+    return dims
 
 
 GOLD_TABLES = ["dim_customers", "dim_sellers", "dim_products", "dim_status", "dim_calendar", "fact_sales"]
