@@ -22,7 +22,7 @@ from starhouse.operators.enrich import attach_coordinates, expand_code, join_ord
 from starhouse.operators.impute import MILESTONES, impute_global_median, median_gaps as gaps_of, repair_timeline, \
     median_gaps_micros, training_orders
 from starhouse.operators.keys import surrogate_key
-from starhouse.plans import gold, quality, reports, silver
+from starhouse.plans import gold, quality, reports, silver, warehouse
 from starhouse.plans.silver import LazyTables
 from starhouse.session import checkpoint_dir
 from starhouse.sources.feeds import read_feed, read_feeds
@@ -465,21 +465,19 @@ def overwrite_table_rerun(spark: SparkSession, root: str, table: str = "bronze.s
     sellers = read_feed(spark, root, "sellers")
     path = f"{warehouse_root(spark)}/tables/{table.replace('.', '/')}"
     for _ in range(2):
-        overwrite_table(sellers, table, path=path, table_comment=schemas.TABLE_COMMENTS["sellers"],
+        overwrite_table(sellers, table, path, table_comment=schemas.TABLE_COMMENTS["sellers"],
                         column_comments=schemas.column_comments("sellers"))
     return spark.table(table)
 
 
 def load_silver(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
     """Build and publish the nine silver tables from the feeds in ``root``; rows written per table."""
-    from starhouse.plans import warehouse
     checkpoint_dir(spark)
     return warehouse.load_silver(_feeds(spark, root), LayerStore(spark, warehouse_root(spark)), as_of)
 
 
 def publish_gold(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
     """Publish silver, then build and publish the six star tables from the stored silver; rows per table."""
-    from starhouse.plans import warehouse
     store = LayerStore(spark, warehouse_root(spark))
     run = store.new_run()
     written = warehouse.write_silver(_feeds(spark, root), store, run, as_of)

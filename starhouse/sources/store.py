@@ -2,7 +2,9 @@
 
 ``overwrite_table`` is the simple sink: create the namespace if needed, replace
 every row of a named table and attach table and column comments, so a rerun
-never duplicates data.
+never duplicates data.  Rows are written to a new version folder below the
+table's base path and the table is repointed there; earlier versions are left
+on storage for the caller's retention policy, never deleted here.
 
 ``LayerStore`` publishes a whole layer at once.  Each run writes its tables to
 fresh version folders; only when every write has succeeded does it record a
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _quote(text: str) -> str:
@@ -35,24 +38,46 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     ])
 
 
-def overwrite_table(df: DataFrame, name: str, path: str | None = None, table_comment: str | None = None,
-                    column_comments: dict[str, str] | None = None) -> None:
-    """Replace all rows of table ``name`` (``namespace.table``) with ``df``, keeping comments."""
-    spark = df.sparkSession
+def new_version() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
+def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
+                table_comment: str | None = None) -> None:
+    """(Re)create external table ``name`` over the Parquet files at ``path``.
+
+    Only the catalog entry is replaced; a managed table of that name is refused,
+    since dropping it would delete its files.
+    """
     if "." in name:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-    writer = with_comments(df, column_comments or {}).write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise RuntimeError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    kwargs = {"schema": schema} if schema is not None else {}
     if table_comment:
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{_quote(table_comment)}')")
+        kwargs["description"] = table_comment
+    spark.catalog.createTable(name, path=path, source="parquet", **kwargs)
+
+
+def overwrite_table(df: DataFrame, name: str, path: str, table_comment: str | None = None,
+                    column_comments: dict[str, str] | None = None) -> str:
+    """Make table ``name`` (``namespace.table``) hold exactly the rows of ``df``, with comments.
+
+    The rows go to a new folder ``<path>/v=<version>``; returns that folder.
+    """
+    documented = with_comments(df, column_comments or {})
+    version_path = f"{path.rstrip('/')}/v={new_version()}"
+    documented.write.parquet(version_path)
+    point_table(df.sparkSession, name, version_path, documented.schema, table_comment)
+    return version_path
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` as Parquet at ``path`` and return the rows written, counted during the write."""
+    """Write ``df`` as Parquet at a new ``path`` and return the rows written, counted during the write."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return int(obs.get["rows"])
 
 
@@ -72,7 +97,7 @@ class LayerStore:
         self.root = root.rstrip("/")
 
     def new_run(self) -> str:
-        return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        return new_version()
 
     def write(self, layer: str, table: str, df: DataFrame, run: str) -> Written:
         path = f"{self.root}/{layer}/{table}/v={run}"
@@ -83,11 +108,9 @@ class LayerStore:
         rows = [(w.layer, w.table, w.path, w.rows, run) for w in written]
         manifest = self.spark.createDataFrame(
             rows, "layer string, table_name string, path string, rows bigint, run string")
-        manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifest/publish={run}")
+        manifest.coalesce(1).write.json(f"{self.root}/_manifest/publish={run}")
         for w in written:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {w.layer}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {w.layer}.{w.table}")
-            self.spark.catalog.createTable(f"{w.layer}.{w.table}", path=w.path, source="parquet")
+            point_table(self.spark, f"{w.layer}.{w.table}", w.path)
 
     def current(self) -> DataFrame:
         """The latest published version of every table (layer, table_name, path, rows, run)."""

@@ -3,14 +3,16 @@
 Each micro-batch joins its lines to the (static) orders, reduces them to one
 row per (purchase date, order) and writes that partial result under its own
 batch id.  Spark replays an unfinished batch with the same id and the same
-lines, and the overwrite of that batch's folder makes the replay harmless, so
-restarts never double count.  The daily figures are a small aggregation over
+lines; each attempt writes its own folder and readers take one committed
+attempt per batch id, so a replay never double counts and nothing is deleted.  The daily figures are a small aggregation over
 the partial results, which stays exact for distinct orders because every
 partial row keeps its order id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,8 @@ def stream_daily_sales(spark: SparkSession, items_source: str, items_schema: T.S
     dates = order_dates(orders).repartition(partitions, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _partial(batch, dates).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        _partial(batch, dates).write.parquet(f"{state_path}/batch_id={batch_id}/attempt={attempt}")
 
     try:
         query = (lines.writeStream.foreachBatch(fold)
@@ -59,7 +62,9 @@ def stream_daily_sales(spark: SparkSession, items_source: str, items_schema: T.S
 
 def daily_sales(spark: SparkSession, state_path: str) -> DataFrame:
     """Current daily figures: revenue, joined item rows and distinct orders per purchase date."""
-    parts = spark.read.parquet(state_path)
+    written = spark.read.parquet(state_path)
+    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    parts = written.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
     return (parts.groupBy("purchase_date")
             .agg(F.sum("revenue").cast(T.DecimalType(21, 2)).alias("revenue"),
                  F.sum("items").alias("items"),

@@ -6,12 +6,15 @@ rows and the batch: ``max_by`` is a partial aggregation, so even a key holding
 a large share of the rows is reduced map-side before the shuffle.  Because the
 winner depends only on positions, merging a batch again changes nothing.
 
-Each merge writes a complete new version of the table; readers take the
-highest committed version, so a failed merge leaves the previous one in place.
+Each merge writes a complete new version of the table into a new folder;
+readers take the highest committed version, so a failed merge leaves the
+previous one in place and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,9 @@ def read_merged(spark: SparkSession, table_path: str, with_positions: bool = Fal
     v = current_version(spark, table_path)
     if v is None:
         return None
-    df = spark.read.parquet(table_path).where(F.col("version") == v).drop("version")
+    stored = spark.read.parquet(table_path).where(F.col("version") == v)
+    first = stored.agg(F.min("attempt").alias("attempt"))
+    df = stored.join(F.broadcast(first), "attempt", "left_semi").drop("version", "attempt")
     return df if with_positions else df.drop(BATCH, POS)
 
 
@@ -47,5 +52,5 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, key: str
               .select("_w.*"))
     prev = current_version(spark, table_path)
     version = 0 if prev is None else prev + 1
-    winner.write.mode("overwrite").parquet(f"{table_path}/version={version}")
+    winner.write.parquet(f"{table_path}/version={version}/attempt={uuid.uuid4().hex}")
     return version

@@ -76,7 +76,7 @@ def test_contract_counts_violations(spark):
 def _csv_feeds(spark, root: str) -> str:
     out = f"{_scratch()}/feeds"
     for feed in schemas.BRONZE_FEEDS:
-        (read_feed(spark, root, feed).write.mode("overwrite")
+        (read_feed(spark, root, feed).write
          .option("header", True).option("sep", ";" if feed == "states" else ",").option("escape", '"')
          .option("nullValue", "").option("emptyValue", '""')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
