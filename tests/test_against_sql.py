@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file gives the same multiset of rows as that SQL run in DuckDB."""
+"""Each job with an SQL statement of its result gives the same rows (as a multiset) as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
