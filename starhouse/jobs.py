@@ -332,6 +332,16 @@ def delivery_delays(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_delays(silver_orders(spark, root))
 
 
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mix(read_feed(spark, root, "order_payments"))
+
+
+def review_scores_by_category(spark: SparkSession, root: str) -> DataFrame:
+    f = _feeds(spark, root)
+    return reports.review_scores_by_category(silver.silver_reviews(f["order_reviews"], PINNED_LOAD_DATE),
+                                             f["order_items"], f["products"], f["category_translation"])
+
+
 def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_by_customer(_rows(spark, root, customer_attrs=["customer_unique_id"]))
 

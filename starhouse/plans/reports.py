@@ -267,5 +267,32 @@ def delivery_delays(silver_orders: DataFrame) -> DataFrame:
                  F.avg((delay_days > 0).cast("double")).alias("late_share")))
 
 
+def payment_mix(payments: DataFrame) -> DataFrame:
+    """Per payment type: payment rows, distinct orders, total value and its share of all payments."""
+    per_type = payments.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").alias("value"))
+    total = payments.agg(F.sum("payment_value").alias("_all"))
+    share = F.when(F.col("_all") != 0, F.col("value").cast("double") / F.col("_all").cast("double"))
+    return per_type.crossJoin(F.broadcast(total)).select("payment_type", "payments", "orders", "value",
+                                                         share.alias("value_share"))
+
+
+def review_scores_by_category(reviews: DataFrame, items: DataFrame, products: DataFrame,
+                              translation: DataFrame) -> DataFrame:
+    """Mean review score and review count per English category of the reviewed order's items.
+
+    A review counts once for each distinct category among its order's items;
+    (order, category) pairs are made distinct before the join, so an order with
+    many lines of one category never multiplies its reviews.
+    """
+    cats = translate_categories(products, translation).select("product_id", "category_english")
+    order_cats = items.select("order_id", "product_id").join(cats, "product_id") \
+        .select("order_id", "category_english").distinct()
+    scored = reviews.select("order_id", "review_score").join(order_cats, "order_id")
+    return scored.groupBy("category_english").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("mean_score"))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
