@@ -29,8 +29,13 @@ def sales_measures() -> list[Column]:
             F.count_distinct("order_id").alias("orders")]
 
 
-def sales_by(rows: DataFrame, attrs: list[str]) -> DataFrame:
-    """Sales grouped by dimension attributes (a NULL attribute, e.g. an unmatched key, is its own group)."""
+def sales_by(rows: DataFrame, attrs: list[str], where: Column | None = None) -> DataFrame:
+    """Sales grouped by dimension attributes (a NULL attribute, e.g. an unmatched key, is its own group).
+
+    ``where`` restricts the fact rows first, e.g. ``F.col("order_status") == "delivered"``.
+    """
+    if where is not None:
+        rows = rows.where(where)
     return rows.groupBy(*attrs).agg(*sales_measures())
 
 

@@ -183,3 +183,13 @@ def test_status_groups_are_parameters(spark):
     rows = {r["status"]: r["status_group"] for r in gold.dim_status(
         df, {"final": ["delivered"]}, default="in_progress").collect()}
     assert rows == {"delivered": "final", "lost": "in_progress"}
+
+
+def test_sales_by_with_filter(spark):
+    rows = spark.createDataFrame(
+        [("o1", "delivered", "SP", Decimal("10.00")), ("o1", "delivered", "SP", Decimal("5.00")),
+         ("o2", "canceled", "SP", Decimal("7.00")), ("o3", "delivered", None, Decimal("1.00"))],
+        "order_id string, order_status string, customer_state string, total decimal(11,2)")
+    got = {r["customer_state"]: (r["revenue"], r["items"], r["orders"])
+           for r in reports.sales_by(rows, ["customer_state"], F.col("order_status") == "delivered").collect()}
+    assert got == {"SP": (Decimal("15.00"), 2, 1), None: (Decimal("1.00"), 1, 1)}
