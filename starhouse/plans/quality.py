@@ -150,6 +150,9 @@ def _row_rule_counts(df: DataFrame, table: str) -> list[tuple[str, F.Column]]:
         pairs = [(a, b) for i, a in enumerate(ORDER_TIMES) for b in ORDER_TIMES[i + 1:]]
         hits = [F.count_if(delivered & (F.col(a) > F.col(b))) for a, b in pairs]
         rules.append(("chronology", sum(hits[1:], hits[0])))
+    if table == "products":
+        # the repeated-key count itself comes from the key fan-out; a NULL id adds one reported key
+        rules.append(("unique_key", F.max(F.col("product_id").isNull().cast("long"))))
     if table == "order_reviews":
         rules.append(("chronology", F.count_if(F.col("review_creation_date") > F.col("review_answer_timestamp"))))
     if table == "order_payments":
@@ -193,12 +196,13 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
     counted.append(rc.select(F.lit("silver").alias("layer"), "table_name", F.lit("row_count").alias("rule"),
                              F.when(F.col("same"), 0).otherwise(F.abs(F.col("bronze_rows") - F.col("silver_rows")))
                              .cast("long").alias("violations")))
-    add("bronze", "unique_key", check_unique_keys(bronze))
+    fanout = check_lookup_key_fanout(bronze)
+    add("bronze", "unique_key", fanout.where(F.col("table_name").isin("products", "shop_orders")))
     add("silver", "orphan_city", check_orphan_seller_cities(silver["silver_sellers"], bronze["geolocation"]),
         "sellers")
     add("bronze", "orphan_zip", check_orphan_customer_zips(bronze["customers"], bronze["geolocation"]), "customers")
     add("bronze", "repairable_zip", find_repairable_zips(bronze["customers"], bronze["geolocation"]), "customers")
-    add("bronze", "key_fanout", check_lookup_key_fanout(bronze))
+    add("bronze", "key_fanout", fanout)
     spark = bronze["products"].sparkSession
     rules = spark.createDataFrame(_RULE_LIST, "layer string, table_name string, rule string")
     found = union_all(counted).groupBy("layer", "table_name", "rule").agg(F.sum("violations").alias("violations"))
