@@ -153,3 +153,12 @@ def test_merge_latest_wins_and_remerge_is_harmless(spark):
     merge_batch(spark, table, df.where("pos < 3"), "order_id", 0, "pos")
     got = sorted(tuple(r) for r in read_merged(spark, table).collect())
     assert got == [("a", "v2"), ("b", "v2"), ("c", "v1")]
+
+
+def test_publishing_refuses_to_replace_a_managed_table(spark):
+    from starhouse.sources.store import point_table
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS testing_managed")
+    spark.range(3).write.mode("errorifexists").saveAsTable("testing_managed.t")
+    with pytest.raises(RuntimeError, match="managed"):
+        point_table(spark, "testing_managed.t", f"{_scratch()}/elsewhere")
+    assert spark.table("testing_managed.t").count() == 3

@@ -61,3 +61,20 @@ def test_exact_medians_match_brute_force(spark):
 def test_exact_median_even_count_takes_mean(spark):
     df = spark.createDataFrame([("g", v) for v in (1, 2, 3, 10)], "g string, v long")
     assert exact_medians(df, "g", "v").first()["median"] == 2.5
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet="abZé ", max_size=3)),
+                               st.one_of(st.none(), st.integers(-3, 3))), min_size=0, max_size=40),
+       ranges=st.integers(1, 6))
+def test_surrogate_key_property(spark, rows, ranges):
+    df = spark.createDataFrame(rows, "k string, n int")
+    got = surrogate_key(df, ["k"], "key", ranges=ranges).collect()
+    assert sorted(r["key"] for r in got) == list(range(1, len(rows) + 1))
+    def sort_key(r):
+        return (r["k"] is None, (r["k"] or "").encode(), r["n"] is None, r["n"] or 0)
+    assert [sort_key(r) for r in sorted(got, key=lambda r: r["key"])] == sorted(sort_key(r) for r in got)
