@@ -1,8 +1,10 @@
 """Imputation: group medians, origin slopes, a global median and the milestone timeline repair.
 
-Statistics are fitted and applied in one lazy plan: each statistic is a small
-aggregate (one row per group, or a single row) joined back to the rows, so no
-value is collected to the driver.
+Statistics are fitted and applied in one lazy plan, so no value is collected
+to the driver: per-group statistics are small aggregates joined back on the
+group, and table-wide ones are scalar subqueries, which Spark evaluates once
+and hands to every task as a literal (and prunes when a query does not use
+the repaired column at all).
 """
 
 from __future__ import annotations
@@ -76,12 +78,11 @@ def impute_global_median(df: DataFrame, col: str, invalid: F.Column | None = Non
     one-row aggregate broadcast to every row; ``median`` buffers distinct
     values, which suits bounded scores.
     """
-    m = df.agg(F.median(col).alias("_median"))
-    joined = df.crossJoin(F.broadcast(m))
+    median = df.agg(F.median(col)).scalar()
     dtype = df.schema[col].dataType
-    fill = round_half_away(F.col("_median"), dtype)
+    fill = round_half_away(median, dtype)
     replace = F.col(col).isNull() if invalid is None else (F.col(col).isNull() | invalid)
-    return joined.withColumn(col, F.when(replace, fill).otherwise(F.col(col))).select(*df.columns)
+    return df.withColumn(col, F.when(replace, fill).otherwise(F.col(col)))
 
 
 MILESTONES = ["order_purchase_timestamp", "order_approved_at",
@@ -126,15 +127,15 @@ def repair_timeline(orders: DataFrame, gaps_micros: DataFrame, milestones: list[
     The first milestone never changes.  Every order is repaired unless
     ``apply_where`` restricts the repair (e.g. to delivered orders).
     """
-    joined = orders.crossJoin(F.broadcast(gaps_micros))
+    gaps = gaps_micros.select(F.struct(*GAPS)).scalar()
     prev = F.col(milestones[0])
     repaired = {}
     for gap, m in zip(GAPS, milestones[1:]):
-        shifted = F.timestamp_add("MICROSECOND", F.round(F.col(gap)).cast("long"), prev)
+        shifted = F.timestamp_add("MICROSECOND", F.round(gaps.getField(gap)).cast("long"), prev)
         bad = F.col(m).isNull() | (F.col(m) <= prev)
         if apply_where is not None:
             bad = bad & apply_where
         cur = F.when(bad, shifted).otherwise(F.col(m))
         repaired[m] = cur
         prev = cur
-    return joined.withColumns(repaired).select(*orders.columns)
+    return orders.withColumns(repaired)

@@ -277,10 +277,9 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     per_type = payments.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
         F.sum("payment_value").alias("value"))
-    total = payments.agg(F.sum("payment_value").alias("_all"))
-    share = F.when(F.col("_all") != 0, F.col("value").cast("double") / F.col("_all").cast("double"))
-    return per_type.crossJoin(F.broadcast(total)).select("payment_type", "payments", "orders", "value",
-                                                         share.alias("value_share"))
+    total = payments.agg(F.sum("payment_value")).scalar()
+    share = F.when(total != 0, F.col("value").cast("double") / total.cast("double"))
+    return per_type.select("payment_type", "payments", "orders", "value", share.alias("value_share"))
 
 
 def review_scores_by_category(reviews: DataFrame, items: DataFrame, products: DataFrame,
