@@ -64,7 +64,7 @@ def daily_sales(spark: SparkSession, state_path: str) -> DataFrame:
     """Current daily figures: revenue, joined item rows and distinct orders per purchase date."""
     written = spark.read.parquet(state_path)
     chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    parts = written.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    parts = written.join(chosen, ["batch_id", "attempt"], "left_semi")
     return (parts.groupBy("purchase_date")
             .agg(F.sum("revenue").cast(T.DecimalType(21, 2)).alias("revenue"),
                  F.sum("items").alias("items"),
