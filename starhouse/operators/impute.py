@@ -127,15 +127,13 @@ def repair_timeline(orders: DataFrame, gaps_micros: DataFrame, milestones: list[
     The first milestone never changes.  Every order is repaired unless
     ``apply_where`` restricts the repair (e.g. to delivered orders).
     """
-    gaps = gaps_micros.select(F.struct(*GAPS)).scalar()
-    prev = F.col(milestones[0])
-    repaired = {}
+    out = orders.withColumn("_gaps", gaps_micros.select(F.struct(*GAPS)).scalar())
+    prev = milestones[0]
     for gap, m in zip(GAPS, milestones[1:]):
-        shifted = F.timestamp_add("MICROSECOND", F.round(gaps.getField(gap)).cast("long"), prev)
-        bad = F.col(m).isNull() | (F.col(m) <= prev)
+        shifted = F.timestamp_add("MICROSECOND", F.round(F.col("_gaps").getField(gap)).cast("long"), F.col(prev))
+        bad = F.col(m).isNull() | (F.col(m) <= F.col(prev))
         if apply_where is not None:
             bad = bad & apply_where
-        cur = F.when(bad, shifted).otherwise(F.col(m))
-        repaired[m] = cur
-        prev = cur
-    return orders.withColumns(repaired)
+        out = out.withColumn(m, F.when(bad, shifted).otherwise(F.col(m)))
+        prev = m
+    return out.drop("_gaps")

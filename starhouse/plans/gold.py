@@ -195,3 +195,33 @@ def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), sel
         rows = rows.drop("purchase_date")
     return rows.withColumns({f"matched_{n}": F.coalesce(F.col(f"matched_{n}"), F.lit(False))
                              for n in ("customer", "seller", "product")})
+
+
+def star_sales_rows(gold: Mapping[str, DataFrame], customer_attrs: list[str] = (), seller_attrs: list[str] = (),
+                    product_attrs: list[str] = (), with_status: bool = False,
+                    with_date: bool = False) -> DataFrame:
+    """The rows of ``sales_rows``, read from a published star (fact joined to dimensions on surrogate keys).
+
+    Reports accept either form; this one reads the stored gold tables instead
+    of recomputing silver, so dashboards query what was published.
+    Unmatched keys give NULL natural keys and attributes and ``matched_*`` false.
+    """
+    f = gold["fact_sales"].select("order_id", "order_item_id", "customer_key", "seller_key", "product_key",
+                                  "status_key", "date_purchase_key", "price", "freight_value", "total")
+    cust = gold["dim_customers"].select("customer_key", "customer_id", *customer_attrs)
+    sell = gold["dim_sellers"].select("seller_key", "seller_id", *seller_attrs)
+    prod = gold["dim_products"].select("product_key", "product_id", *product_attrs)
+    stat = gold["dim_status"].select("status_key", F.col("status").alias("order_status"))
+    cal = gold["dim_calendar"].select(F.col("date_key").alias("date_purchase_key"),
+                                      F.col("date_ymd").alias("purchase_date"))
+    rows = (f.join(cust, "customer_key", "left").join(sell, "seller_key", "left")
+            .join(prod, "product_key", "left").join(stat, "status_key", "left")
+            .join(cal, "date_purchase_key", "left"))
+    rows = rows.withColumns({f"matched_{n}": F.col(f"{n}_key").isNotNull()
+                             for n in ("customer", "seller", "product")})
+    if with_status:
+        rows = rows.withColumn("status_group", F.when(F.col("order_status").isNotNull(),
+                                                      status_group(F.col("order_status"))))
+    if not with_date:
+        rows = rows.drop("purchase_date")
+    return rows.drop("customer_key", "seller_key", "product_key", "status_key", "date_purchase_key")
