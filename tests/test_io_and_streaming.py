@@ -162,3 +162,18 @@ def test_publishing_refuses_to_replace_a_managed_table(spark):
     with pytest.raises(RuntimeError, match="managed"):
         point_table(spark, "testing_managed.t", f"{_scratch()}/elsewhere")
     assert spark.table("testing_managed.t").count() == 3
+
+
+def test_refresh_then_reports_on_published_star(spark, odd):
+    from starhouse import jobs
+    from starhouse.plans import gold, reports
+    feeds = _csv_feeds(spark, odd)
+    store = LayerStore(spark, f"{_scratch()}/wh")
+    counts = {(r["layer"], r["table_name"]): r["rows"] for r in warehouse.refresh_warehouse(
+        spark, feeds, read_feed(spark, odd, "city_aliases"), store, "2024-01-15").collect()}
+    audit = {(r["layer"], r["table_name"]): r["rows"] for r in warehouse.load_audit(store).collect()}
+    assert counts == audit and len(counts) == 25
+    star = {name: store.table("gold", name) for name in gold.GOLD_TABLES}
+    published = [tuple(r) for r in reports.top_sellers(gold.star_sales_rows(star)).collect()]
+    assert published == [tuple(r) for r in jobs.top_sellers(spark, odd).collect()]
+    assert spark.table("gold.fact_sales").count() == counts[("gold", "fact_sales")]
