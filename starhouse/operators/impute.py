@@ -30,18 +30,20 @@ def group_medians(df: DataFrame, by: str, cols: list[str], prefix: str = "median
 
 
 def impute_group_median(df: DataFrame, by: str, cols: list[str], medians: DataFrame,
-                        prefix: str = "median_", raw_prefix: str = "raw_") -> DataFrame:
+                        prefix: str = "median_", raw_prefix: str = "raw_", keep: list[str] = ()) -> DataFrame:
     """A NULL or zero value takes its group median, rounded half to even; negatives stay.
 
     Also adds ``raw_<col>``: the unrounded value used later (a double), equal to
     the original where it was kept.  A group without a median leaves NULL.
+    ``keep`` names further columns of ``medians`` to carry along (e.g. a slope
+    fitted in the same aggregation), so one join serves several imputations.
     """
     joined = df.join(medians, by, "left")
     raw = {raw_prefix + c: F.coalesce(F.nullif(F.col(c), F.lit(0)).cast("double"), F.col(prefix + c))
            for c in cols}
     out = joined.withColumns(raw)
     out = out.withColumns({c: round_half_even(F.col(raw_prefix + c)) for c in cols})
-    return out.select(*df.columns, *raw.keys())
+    return out.select(*df.columns, *raw.keys(), *keep)
 
 
 def _volume(cols: list[str]) -> F.Column:
@@ -62,12 +64,15 @@ def fit_origin_slope(df: DataFrame, by: str, x_cols: list[str], y: str) -> DataF
                  F.count(F.lit(1)).alias("training_rows")))
 
 
-def impute_by_slope(df: DataFrame, by: str, raw_cols: list[str], y: str, slopes: DataFrame) -> DataFrame:
-    """A NULL or non-positive ``y`` becomes round(slope * product of ``raw_cols``), half away from zero."""
-    joined = df.join(slopes.select(by, "slope"), by, "left")
+def impute_by_slope(df: DataFrame, by: str, raw_cols: list[str], y: str, slopes: DataFrame | None) -> DataFrame:
+    """A NULL or non-positive ``y`` becomes round(slope * product of ``raw_cols``), half away from zero.
+
+    With ``slopes`` None, ``df`` already carries its group's ``slope`` column.
+    """
+    joined = df if slopes is None else df.join(slopes.select(by, "slope"), by, "left")
     v = reduce(lambda a, b: a * b, [F.col(c) for c in raw_cols])
     fixed = F.when(F.col(y).isNull() | (F.col(y) <= 0), round_half_away(F.col("slope") * v)).otherwise(F.col(y))
-    return joined.withColumn(y, fixed.cast("int")).select(*df.columns)
+    return joined.withColumn(y, fixed.cast("int")).select(*[c for c in df.columns if c != "slope"])
 
 
 def impute_global_median(df: DataFrame, col: str, invalid: F.Column | None = None) -> DataFrame:

@@ -8,18 +8,18 @@ load date ``as_of`` at midnight; items and the translation list do not.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.functions.text import blank_to_label
 from starhouse.operators.aggregate import collapse_points
 from starhouse.operators.clean import canonicalize, complete_cases, fill_defaults, label_null
 from starhouse.operators.enrich import expand_code
 from starhouse.operators.impute import (
-    fit_origin_slope,
-    group_medians,
     impute_by_slope,
     impute_global_median,
     impute_group_median,
@@ -55,14 +55,37 @@ def clean_category(products: DataFrame) -> DataFrame:
     return products.withColumn(CATEGORY, blank_to_label(CATEGORY))
 
 
+def product_statistics(products: DataFrame) -> DataFrame:
+    """Per cleaned category, in one aggregation pass: the medians and the weight slope.
+
+    Each statistic only sees its own rows: medians the rows with weight and
+    sizes all present (``median_rows``), the slope the rows with all four above
+    0 (``training_rows``).  A category may have one kind of row and not the
+    other; its other statistic is then NULL.
+    """
+    cleaned = clean_category(products)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in MEASURES])
+    positive = reduce(lambda a, b: a & b, [F.col(c) > 0 for c in MEASURES])
+    v = reduce(lambda a, b: a * b, [F.col(c).cast(T.DecimalType(38, 0)) for c in SIZES]).cast("double")
+    w = F.col(WEIGHT).cast("double")
+    return cleaned.groupBy(CATEGORY).agg(
+        *[F.median(F.when(complete, F.col(c))).cast("double").alias(f"median_{c}") for c in MEASURES],
+        F.count_if(complete).alias("median_rows"),
+        (F.sum(F.when(positive, v * w)) / F.sum(F.when(positive, v * v))).alias("slope"),
+        F.count_if(positive).alias("training_rows"),
+    )
+
+
 def size_medians(products: DataFrame) -> DataFrame:
     """Per cleaned category, medians of weight and sizes over rows with all four present."""
-    return group_medians(clean_category(products), CATEGORY, MEASURES)
+    stats = product_statistics(products)
+    return stats.where(F.col("median_rows") > 0).select(CATEGORY, *[f"median_{c}" for c in MEASURES])
 
 
 def weight_slopes(products: DataFrame) -> DataFrame:
     """Per cleaned category, the origin slope of weight on volume over rows with all four above 0."""
-    return fit_origin_slope(clean_category(products), CATEGORY, SIZES, WEIGHT)
+    stats = product_statistics(products)
+    return stats.where(F.col("training_rows") > 0).select(CATEGORY, "slope", "training_rows")
 
 
 def training_products(products: DataFrame) -> DataFrame:
@@ -73,17 +96,24 @@ def training_products(products: DataFrame) -> DataFrame:
                                                                            *p.columns)))
 
 
-def impute_sizes(products: DataFrame) -> DataFrame:
+def impute_sizes(products: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Sizes with NULL or 0 filled by the category median (half to even), plus raw_* unrounded doubles."""
     cleaned = clean_category(products)
-    return impute_group_median(cleaned, CATEGORY, SIZES, size_medians(products), raw_prefix="raw_")
+    stats = product_statistics(products) if stats is None else stats
+    return impute_group_median(cleaned, CATEGORY, SIZES, stats, raw_prefix="raw_")
 
 
 def impute_weights(products: DataFrame) -> DataFrame:
-    """Weights NULL or at most 0 filled by slope times the unrounded imputed volume."""
-    sized = impute_sizes(products)
+    """Weights NULL or at most 0 filled by slope times the unrounded imputed volume.
+
+    Sizes and weight read the same per-category statistics, fitted in one
+    aggregation and joined once.
+    """
+    stats = product_statistics(products)
+    sized = impute_group_median(clean_category(products), CATEGORY, SIZES, stats, raw_prefix="raw_",
+                                keep=["slope"])
     raw = ["raw_" + c for c in SIZES]
-    return impute_by_slope(sized, CATEGORY, raw, WEIGHT, weight_slopes(products))
+    return impute_by_slope(sized, CATEGORY, raw, WEIGHT, None)
 
 
 def silver_products(products: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
