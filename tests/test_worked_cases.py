@@ -193,3 +193,15 @@ def test_sales_by_with_filter(spark):
     got = {r["customer_state"]: (r["revenue"], r["items"], r["orders"])
            for r in reports.sales_by(rows, ["customer_state"], F.col("order_status") == "delivered").collect()}
     assert got == {"SP": (Decimal("15.00"), 2, 1), None: (Decimal("1.00"), 1, 1)}
+
+
+def test_generic_statistics_agree_with_fused_product_statistics(spark, odd):
+    from starhouse.operators.impute import fit_origin_slope, group_medians
+    from starhouse.sources.feeds import read_feed
+    from tests.compare import diff
+    products = silver.clean_category(read_feed(spark, odd, "products"))
+    medians = group_medians(products, silver.CATEGORY, silver.MEASURES).collect()
+    slopes = fit_origin_slope(products, silver.CATEGORY, silver.SIZES, silver.WEIGHT).collect()
+    raw = read_feed(spark, odd, "products")
+    assert not diff(medians, silver.size_medians(raw).collect())
+    assert not diff(slopes, silver.weight_slopes(raw).collect())
