@@ -8,8 +8,8 @@ sales reports run on top.
 
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark's own
 relational operators, so Catalyst prunes columns, pushes filters into the
-Parquet scans and plans the joins.  Only writes, the key-numbering boundary
-step and a few small size checks run Spark actions.
+Parquet scans and plans the joins.  Only writes and the staging step of the
+gap-free key numbering run Spark actions; everything else stays lazy.
 """
 
 __version__ = "0.1.0"
