@@ -80,8 +80,8 @@ def impute_global_median(df: DataFrame, col: str, invalid: F.Column | None = Non
 
     With ``invalid`` (e.g. ``score <= 0``), values matching it are replaced
     too; the median is still taken over all non-NULL values.  The median is a
-    one-row aggregate broadcast to every row; ``median`` buffers distinct
-    values, which suits bounded scores.
+    scalar subquery, computed once and handed to every task as a literal;
+    ``median`` buffers distinct values, which suits bounded scores.
     """
     median = df.agg(F.median(col)).scalar()
     dtype = df.schema[col].dataType
