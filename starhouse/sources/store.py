@@ -103,18 +103,19 @@ class LayerStore:
         path = f"{self.root}/{layer}/{table}/v={run}"
         return Written(layer, table, path, write_counted(df, path))
 
+    MANIFEST_SCHEMA = "layer string, table_name string, path string, rows bigint, run string"
+
     def publish(self, written: list[Written], run: str) -> None:
         """Record the manifest of this run, then repoint the catalog tables to the new versions."""
         rows = [(w.layer, w.table, w.path, w.rows, run) for w in written]
-        manifest = self.spark.createDataFrame(
-            rows, "layer string, table_name string, path string, rows bigint, run string")
+        manifest = self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA)
         manifest.coalesce(1).write.json(f"{self.root}/_manifest/publish={run}")
         for w in written:
             point_table(self.spark, f"{w.layer}.{w.table}", w.path)
 
     def current(self) -> DataFrame:
         """The latest published version of every table (layer, table_name, path, rows, run)."""
-        m = self.spark.read.json(f"{self.root}/_manifest")
+        m = self.spark.read.schema(self.MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
         latest = m.groupBy("layer", "table_name").agg(F.max("publish").alias("publish"))
         return m.join(latest, ["layer", "table_name", "publish"]).drop("publish")
 
