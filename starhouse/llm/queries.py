@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import simhash, url_filter
+from starhouse.session import scratch_path
+
+from . import simhash, url_filter, warc
 from .staging import stage
 
 
@@ -57,3 +59,12 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by the crawl rules and by its redirect aliases."""
     pages = table(spark, root, "pages")
     return url_filter.filter_urls(pages, url_filter.rules_table(pages, CRAWL_RULES)).drop("alias_blocked")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store every crawled page in web archives, then describe the records read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, root, "pages").select("page_id", "url", "html"), path)
+    return warc.read_archives(spark, path).select(
+        F.expr("try_cast(record_id AS BIGINT)").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), F.expr("try_cast(refers_to AS BIGINT)").alias("refers_to"))
