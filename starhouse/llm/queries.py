@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.session import scratch_path
 
-from . import simhash, url_filter, warc
+from . import decontaminate, licenses, simhash, url_filter, warc
 from .staging import stage
 
 
@@ -68,3 +68,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         F.expr("try_cast(record_id AS BIGINT)").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.expr("try_cast(refers_to AS BIGINT)").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = decontaminate.find_passages(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["first"]).cast("long")
+    return found.select(
+        "row.doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and place."""
+    return licenses.scan_licenses(table(spark, root, "documents"))

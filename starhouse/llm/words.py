@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 WINDOW_BASE = 0xD1342543DE82EF95
@@ -75,6 +76,7 @@ class Words:
     ends: np.ndarray  #: byte after each word
     hashes: np.ndarray
     first: np.ndarray  #: n_texts + 1 positions: words of text t are first[t]:first[t + 1]
+    bounds: np.ndarray  #: n_texts + 1 positions: bytes of text t are bounds[t]:bounds[t + 1]
 
     def window_hashes(self, width: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``width`` words inside one text, and each run's first word."""
@@ -125,7 +127,7 @@ def words_of(texts: pa.Array, member: np.ndarray) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:], dtype=np.uint64)
     hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds).astype(np.int64))
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds).astype(np.int64), bounds)
 
 
 def in_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -134,7 +136,7 @@ def in_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
     Numpy needs some ten times a slice's bytes, so memory follows ``limit`` or the longest single
     text, not the size of the batch that Spark hands over.
     """
-    sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     total = np.concatenate([[0], np.cumsum(sizes)])
     at = 0
     while at < len(texts):
