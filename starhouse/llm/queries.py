@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.session import scratch_path
 
-from . import decontaminate, licenses, simhash, url_filter, warc
+from . import decontaminate, licenses, near_copies, simhash, url_filter, warc
 from .staging import stage
 
 
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and place."""
     return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of exact and near copies that each document belongs to."""
+    return near_copies.group_near_copies(table(spark, root, "documents"))
