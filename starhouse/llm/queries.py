@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.session import scratch_path
 
-from . import decontaminate, licenses, near_copies, simhash, url_filter, warc
+from . import decontaminate, language, licenses, near_copies, pieces, private_data, quality, simhash, url_filter, warc
 from .staging import stage
 
 
@@ -88,3 +88,34 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of exact and near copies that each document belongs to."""
     return near_copies.group_near_copies(table(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return pieces.decode(pieces.encode(docs)).select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").alias("text"))
+
+
+#: For trying the operator out; surrogates are only as safe as their key, so real data needs a secret one.
+EXAMPLE_KEY = "example key, not a secret"
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = EXAMPLE_KEY) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return private_data.replace_private_data(docs, key).select("row.doc_id", "text", "entities")
+
+
+def graded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The expected grade of every document, the probability that it is good, and whether to keep it."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return quality.select_good(docs, table(spark, root, "labels")).select("row.doc_id", "expected_grade", "good", "selected")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learned from two thirds of them; the others are marked as held out."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    learned = docs.where(~held_out).select("text", "lang")
+    return language.identify(docs.select("doc_id", "text"), learned).select(
+        F.col("row.doc_id").alias("doc_id"), held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
