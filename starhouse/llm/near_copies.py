@@ -2,9 +2,10 @@
 
 Candidates come from PartEnum signatures (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity
 Joins", 2006).  Sets are handled in bands of similar size.  Within a band the domain of shingles is
-partitioned into cells.  Two similar sets of a size differ in at most k shingles, so among any k + 1 cells
-that a set occupies, at least one holds the same shingles in both; each set enumerates its first
-k + 1 occupied cells, and what a cell holds is one signature.  Cells of widespread shingles come last in
+partitioned into cells.  Two similar sets of a size differ in at most k shingles, so among any k + c cells
+that a set occupies, at least c hold the same shingles in both; each set enumerates its first
+k + c occupied cells, what a cell holds is one signature, and only sets that share c signatures are
+compared.  Cells of widespread shingles come last in
 that order, so a passage that many documents share yields no signature unless a document is made of
 little else.  How widespread a shingle is comes from a count sketch over all documents; a wrong count
 only moves a cell in the order and loses nothing.
@@ -36,6 +37,8 @@ SHINGLE = 5
 LINK = (3, 4)
 #: Sizes of a band differ by less than this factor, a power of two.
 BAND = 8
+#: Signatures that linked sets share at least, by band: small sets have no more to offer.
+SHARED_AT_LEAST = np.array([1, 3, 8])
 #: Signatures of more sets make a family instead of pairs.
 FEW = 16
 #: Counters of the shingle sketch, and how many travel together.
@@ -129,8 +132,9 @@ def spread_levels(described: DataFrame) -> np.ndarray:
     counts = np.zeros(COUNTERS, np.uint32)
     for row in summed:
         counts[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], np.uint32)
-    usual = 4.0 + 2.0 * float(np.median(counts))
-    return np.floor(np.log2(np.maximum(1.0, counts / usual))).astype(np.uint8)
+    usual = float(np.median(counts))  # what unrelated shingles leave in a counter; it varies by about the root of that
+    excess = np.maximum(0.0, counts - usual) / (8.0 + 6.0 * np.sqrt(usual))
+    return np.floor(np.log2(1.0 + excess)).astype(np.uint8)
 
 
 def most_differences(size: np.ndarray) -> np.ndarray:
@@ -139,21 +143,28 @@ def most_differences(size: np.ndarray) -> np.ndarray:
     return (size + size * b // a) * (b - a) // (a + b)
 
 
+def bands(sizes: np.ndarray) -> np.ndarray:
+    """The band of each size: 0 below BAND, 1 below its square, and so on."""
+    return (np.frexp(sizes.astype(np.float64))[1] - 1) // int(np.log2(BAND))
+
+
+def shared_at_least(sizes: np.ndarray) -> np.ndarray:
+    return SHARED_AT_LEAST[np.minimum(bands(sizes), len(SHARED_AT_LEAST) - 1)]
+
+
 def signatures(sets: Sets, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set and the position of the set they belong to.
 
     A set is also entered in the next larger band if a linked set could lie there.
     """
     out, owners = [], []
-    bits = int(np.log2(BAND))
-    band = (np.frexp(sets.sizes.astype(np.float64))[1] - 1) // bits
-    reach = (np.frexp((sets.sizes * LINK[1] // LINK[0]).astype(np.float64))[1] - 1) // bits
+    band, reach = bands(sets.sizes), bands(sets.sizes * LINK[1] // LINK[0])
     level = levels[(sets.shingles & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
     for b in np.unique(np.concatenate([band, reach])).tolist():
         inside = ((band == b) | (reach == b))[sets.owner]
         shingles, owner = sets.shingles[inside], sets.owner[inside]
-        # Half as many cells as the largest set has shingles leaves every set more than k occupied ones;
-        # the smallest sets need a cell per shingle for that.
+        # Half as many cells as the largest set has shingles leaves every set more than k + c occupied ones;
+        # small sets need a cell per shingle for that.
         cells = np.uint64(BAND ** (b + 1) // 2 if b >= 2 else 1 << 40)
         cell = (level[inside] << np.uint64(48)) | ((shingles >> np.uint64(21)) % cells)
         order = np.lexsort((cell, owner))
@@ -164,41 +175,49 @@ def signatures(sets: Sets, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         content = np.add.reduceat(mix(shingles), starts)
         owner = owner[starts]
         place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        first = place <= most_differences(sets.sizes)[owner]
+        first = place < most_differences(sets.sizes)[owner] + SHARED_AT_LEAST[min(b, len(SHARED_AT_LEAST) - 1)]
         out.append(mix(content[first] + np.uint64(b + 1)))
         owners.append(owner[first])
     return (np.concatenate(out), np.concatenate(owners)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-SHARED = "a long, b long, family boolean"
+SHARED = "a long, b long, common int, needed int"
 
 
 def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (signature, key, size) sorted by signature and key: pairs of keys that share a signature of few sets,
-    or (signature, key) for each set of one that many share.  Sets of too different a size are no pair.
+    """From rows (signature, key, size) sorted by signature and key: pairs of keys that share signatures of few sets, with how
+    many they share here and how many they must share in all; for a signature of many sets, (signature, key) for
+    each of them and nulls.  Sets of too different a size are no pair.
     """
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("family", pa.bool_())])
-    rows = lambda a, b, family: pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), family))], schema=schema)
-    held, crowded = [np.zeros(0, np.int64)] * 3, None  # the last signature's sets so far, or its value once they are many
+    nothing = [np.zeros(0, np.int64)] * 3
+    held, crowded = nothing, None  # the last signature's sets so far, or only its value once they are many
     for batch in batches:
         signature, key, size = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
         if crowded is not None:
             more = int(np.searchsorted(signature != crowded, True))
-            yield rows(signature[:more], key[:more], True)
+            yield family_rows(signature[:more], key[:more])
             signature, key, size = signature[more:], key[more:], size[more:]
-            crowded = crowded if not len(signature) else None
-        last = int(np.flatnonzero(signature != signature[-1])[-1]) + 1 if len(signature) and signature[0] != signature[-1] else 0
+            crowded = None if len(signature) else crowded
+        last = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
         held = [signature[last:], key[last:], size[last:]]
-        yield from (rows(*r) for r in _groups(signature[:last], key[:last], size[:last]))
+        yield from shared_in_groups(signature[:last], key[:last], size[:last])
         if len(np.unique(held[1])) > FEW:
             crowded = held[0][0]
-            yield rows(held[0], held[1], True)
-            held = [np.zeros(0, np.int64)] * 3
-    yield from (rows(*r) for r in _groups(*held))
+            yield family_rows(*held[:2])
+            held = nothing
+    yield from shared_in_groups(*held)
+
+
+def shared_rows(a: np.ndarray, b: np.ndarray, common: pa.Array, needed: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), common, needed], names=["a", "b", "common", "needed"])
+
+
+def family_rows(signature: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    return shared_rows(signature, key, pa.nulls(len(key), pa.int32()), pa.nulls(len(key), pa.int32()))
 
 
-def _groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """``shared_signatures`` for whole groups."""
+def shared_in_groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``shared_signatures`` for signatures whose sets are all here."""
     if len(signature) < 2:
         return
     new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])])
@@ -206,18 +225,18 @@ def _groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray) -> Iterato
     count = np.searchsorted(signature, signature, side="right") - np.searchsorted(signature, signature)
     many = count > FEW
     if many.any():
-        yield signature[many], key[many], True
+        yield family_rows(signature[many], key[many])
     few = (count > 1) & ~many
     signature, key, size = signature[few], key[few], size[few]
-    a, b = [], []
+    found = []
     for step in range(1, min(FEW, len(signature))):
-        near = signature[step:] == signature[:-step]
-        near &= np.minimum(size[step:], size[:-step]) * LINK[1] >= np.maximum(size[step:], size[:-step]) * LINK[0]
-        a.append(key[:-step][near])
-        b.append(key[step:][near])
-    if a:
-        pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
-        yield pairs[0], pairs[1], False
+        smaller, larger = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
+        near = (signature[step:] == signature[:-step]) & (smaller * LINK[1] >= larger * LINK[0])
+        a, b = key[:-step][near], key[step:][near]
+        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), shared_at_least(smaller[near])]))
+    if found:
+        pairs, common = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
+        yield shared_rows(pairs[0], pairs[1], pa.array(common, pa.int32()), pa.array(pairs[2], pa.int32()))
 
 
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -285,7 +304,7 @@ def key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sets (``key``, ``size``, ``shingles``) behind ``keys``, each once."""
+    """The sets (``key``, ``size``, ``shingles``) behind ``keys`` and a few others, each once."""
     passes = key_filter(keys)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +315,7 @@ def sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
                                              names=["key", "size", "shingles"])
 
     found = docs.select("text").mapInArrow(emit, "key long, size long, shingles binary")
-    return found.join(keys, "key", "left_semi").groupBy("key").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    return found.groupBy("key").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -337,8 +356,9 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     signed = docs.select("text").mapInArrow(emit, "signature long, key long, size long")
     shared = stage(signed.repartition("signature").sortWithinPartitions("signature", "key")
                    .mapInArrow(shared_signatures, SHARED), "shared-signatures")
-    pairs = stage(shared.where("NOT family").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    crowded = shared.where("family").select("a", "b")
+    pairs = shared.where("needed IS NOT NULL").groupBy("a", "b", "needed").agg(F.sum("common").alias("common"))
+    pairs = stage(pairs.where("common >= needed").select("a", "b"), "pairs")
+    crowded = shared.where("needed IS NULL").select("a", "b")
     families = connected_components(crowded).withColumnRenamed("node", "key")
     families = stage(families.join(crowded.select(F.col("b").alias("key")).distinct(), "key", "left_semi"), "families")
     keys = stage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(families.select("key")).distinct(), "keys")
