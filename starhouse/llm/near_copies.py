@@ -14,11 +14,13 @@ Signatures shared by few sets give candidate pairs.  Those shared by many link t
 compared in blocks of bounded size; a block returns its groups, never its pairs.  Equal sets count as one
 throughout, so a text with any number of copies costs no more than one without.
 
-Sets, signatures and equal texts are told apart by 64-bit hashes.
+Shingles and whole sets are told apart by 64-bit hashes.  What moves between machines is the upper 48 bits of
+shingles and signatures; two shingles of a pair of documents coincide in these about once in a billion pairs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -43,8 +45,8 @@ SHARED_AT_LEAST = np.array([1, 3, 8])
 FEW = 16
 #: Counters of the shingle sketch, and how many travel together.
 COUNTERS, SLICE = 1 << 20, 1 << 14
-#: Shingles in a block of a family.
-BLOCK = 1 << 17
+#: Shingles in a block of a family; sets of fewer than LEAST_WEIGHT count as that many, which also bounds the sets of a block.
+BLOCK, LEAST_WEIGHT = 1 << 17, 128
 
 
 @dataclass
@@ -114,15 +116,15 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, rows), pa.array(sets.sizes, pa.int64()), pa.array(sets.keys),
                                               pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], schema=schema)
     if seen:
-        parts = [part.tobytes() for part in sketch.reshape(-1, SLICE)]
+        parts = [zlib.compress(part.tobytes(), 1) for part in sketch.reshape(-1, SLICE)]
         nothing = pa.nulls(len(parts), pa.int64())
         yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          schema=schema)
 
 
 def added(parts: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(p, np.uint32) for p in parts["counts"]], axis=0, dtype=np.uint64)
-    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()]})
+    total = np.sum([np.frombuffer(zlib.decompress(p), np.uint32) for p in parts["counts"]], axis=0, dtype=np.uint64)
+    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [zlib.compress(np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes(), 1)]})
 
 
 def spread_levels(described: DataFrame) -> np.ndarray:
@@ -131,7 +133,7 @@ def spread_levels(described: DataFrame) -> np.ndarray:
     summed = partial.groupBy("slice").applyInPandas(added, partial.schema).collect()  # COUNTERS * 4 bytes in all
     counts = np.zeros(COUNTERS, np.uint32)
     for row in summed:
-        counts[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], np.uint32)
+        counts[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     usual = float(np.median(counts))  # what unrelated shingles leave in a counter; it varies by about the root of that
     excess = np.maximum(0.0, counts - usual) / (8.0 + 6.0 * np.sqrt(usual))
     return np.floor(np.log2(1.0 + excess)).astype(np.uint8)
@@ -239,6 +241,17 @@ def shared_in_groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray) -
         yield shared_rows(pairs[0], pairs[1], pa.array(common, pa.int32()), pa.array(pairs[2], pa.int32()))
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each shingle, in ascending order."""
+    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    out = np.zeros((len(content) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(content, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets are similar enough."""
     found = np.searchsorted(b, a)
@@ -249,7 +262,7 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b, set_a, set_b) that are similar enough, without their sets."""
     for batch in batches:
-        same = [linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
+        same = [linked(unpacked(x.as_buffer()), unpacked(y.as_buffer()))
                 for x, y in zip(batch["set_a"], batch["set_b"])]
         yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
@@ -257,7 +270,7 @@ def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def block_groups(block: pd.DataFrame) -> pd.DataFrame:
     """Compare all sets of a block and return edges (a, b) that connect exactly those reachable through links."""
     block = block.drop_duplicates("key")
-    keys, sets = block["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+    keys, sets = block["key"].to_numpy(), [unpacked(s) for s in block["shingles"]]
     sizes = np.array([len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
@@ -310,7 +323,7 @@ def sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in new_sets(batches, passes):
             ends = np.concatenate([[0], np.cumsum(sets.sizes)])
-            content = [sets.shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+            content = [packed(sets.shingles[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(sets.keys), pa.array(sets.sizes, pa.int64()), pa.array(content, pa.binary())],
                                              names=["key", "size", "shingles"])
 
@@ -328,7 +341,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def family_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Edges that connect the linked sets within each family (``key``, ``component``)."""
     weighed = members.join(sets, "key")
-    blocks = weighed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    blocks = weighed.groupBy("component").agg(F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (weighed.join(blocks, "component").withColumn("own", own).withColumn("other", other)
@@ -350,7 +363,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in new_sets(batches):
             found, owner = signatures(sets, levels.value)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sets.keys[owner]),
+            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(16)).view(np.int64)), pa.array(sets.keys[owner]),
                                               pa.array(sets.sizes[owner], pa.int64())], names=["signature", "key", "size"])
 
     signed = docs.select("text").mapInArrow(emit, "signature long, key long, size long")
