@@ -41,10 +41,8 @@ LINK = (3, 4)
 BAND = 8
 #: Signatures that linked sets share at least, by band: small sets have no more to offer.
 SHARED_AT_LEAST = np.array([1, 3, 8])
-#: Signatures of more sets make a family instead of pairs.
-FEW = 16
 #: Counters of the shingle sketch, and how many travel together.
-COUNTERS, SLICE = 1 << 20, 1 << 14
+COUNTERS, SLICE = 1 << 24, 1 << 18
 #: Shingles in a block of a family; sets of fewer than LEAST_WEIGHT count as that many, which also bounds the sets of a block.
 BLOCK, LEAST_WEIGHT = 1 << 17, 128
 
@@ -111,7 +109,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(texts)
             fresh = np.array([key not in seen and not seen.add(key) for key in sets.keys.tolist()], bool)
             counted = sets.shingles[fresh[sets.owner]] & np.uint64(COUNTERS - 1)
-            sketch += np.bincount(counted.astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(sketch, counted.astype(np.int64), np.uint32(1))
             rows = len(texts)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, rows), pa.array(sets.sizes, pa.int64()), pa.array(sets.keys),
                                               pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], schema=schema)
@@ -127,16 +125,21 @@ def added(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [zlib.compress(np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes(), 1)]})
 
 
-def spread_levels(described: DataFrame) -> np.ndarray:
-    """For each counter of the sketch, how far its count is above the usual: 0 for most, one more per doubling."""
+def spread_levels(described: DataFrame) -> tuple[np.ndarray, int]:
+    """For each counter of the sketch, how far its count is above the usual: 0 for most, one more per doubling.
+
+    Also returns up to how many sets a shingle can be in without being told from the usual.
+    """
     partial = described.where("slice IS NOT NULL").select("slice", "counts")
-    summed = partial.groupBy("slice").applyInPandas(added, partial.schema).collect()  # COUNTERS * 4 bytes in all
-    counts = np.zeros(COUNTERS, np.uint32)
+    summed = partial.groupBy("slice").applyInPandas(added, partial.schema).collect()  # a bounded table: COUNTERS numbers, compressed
+    levels, usual, few = np.zeros(COUNTERS, np.uint8), None, 0
     for row in summed:
-        counts[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
-    usual = float(np.median(counts))  # what unrelated shingles leave in a counter; it varies by about the root of that
-    excess = np.maximum(0.0, counts - usual) / (8.0 + 6.0 * np.sqrt(usual))
-    return np.floor(np.log2(1.0 + excess)).astype(np.uint8)
+        counts = np.frombuffer(zlib.decompress(row["counts"]), np.uint32).astype(np.float32)
+        if usual is None:  # what unrelated shingles leave in a counter; it varies by about the root of that
+            usual = float(np.median(counts))
+            few = int(8 + 6 * np.sqrt(usual))
+        levels[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.log2(1 + np.maximum(0, counts - usual) / few)
+    return levels, max(few, 16)
 
 
 def most_differences(size: np.ndarray) -> np.ndarray:
@@ -186,10 +189,10 @@ def signatures(sets: Sets, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 SHARED = "a long, b long, common int, needed int"
 
 
-def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_signatures(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
     """From rows (signature, key, size) sorted by signature and key: pairs of keys that share signatures of few sets, with how
-    many they share here and how many they must share in all; for a signature of many sets, (signature, key) for
-    each of them and nulls.  Sets of too different a size are no pair.
+    many they share here and how many they must share in all; for a signature of more than ``few`` sets,
+    (signature, key) for each of them and nulls.  Sets of too different a size are no pair.
     """
     nothing = [np.zeros(0, np.int64)] * 3
     held, crowded = nothing, None  # the last signature's sets so far, or only its value once they are many
@@ -202,12 +205,12 @@ def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             crowded = None if len(signature) else crowded
         last = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
         held = [signature[last:], key[last:], size[last:]]
-        yield from shared_in_groups(signature[:last], key[:last], size[:last])
-        if len(np.unique(held[1])) > FEW:
+        yield from shared_in_groups(signature[:last], key[:last], size[:last], few)
+        if len(np.unique(held[1])) > few:
             crowded = held[0][0]
             yield family_rows(*held[:2])
             held = nothing
-    yield from shared_in_groups(*held)
+    yield from shared_in_groups(*held, few)
 
 
 def shared_rows(a: np.ndarray, b: np.ndarray, common: pa.Array, needed: pa.Array) -> pa.RecordBatch:
@@ -218,20 +221,20 @@ def family_rows(signature: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
     return shared_rows(signature, key, pa.nulls(len(key), pa.int32()), pa.nulls(len(key), pa.int32()))
 
 
-def shared_in_groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
+def shared_in_groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
     """``shared_signatures`` for signatures whose sets are all here."""
     if len(signature) < 2:
         return
     new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])])
     signature, key, size = signature[new], key[new], size[new]
     count = np.searchsorted(signature, signature, side="right") - np.searchsorted(signature, signature)
-    many = count > FEW
+    many = count > most
     if many.any():
         yield family_rows(signature[many], key[many])
     few = (count > 1) & ~many
     signature, key, size = signature[few], key[few], size[few]
     found = []
-    for step in range(1, min(FEW, len(signature))):
+    for step in range(1, min(most, len(signature))):
         smaller, larger = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
         near = (signature[step:] == signature[:-step]) & (smaller * LINK[1] >= larger * LINK[0])
         a, b = key[:-step][near], key[step:][near]
@@ -358,7 +361,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(docs.mapInArrow(describe, DESCRIBED), "shingle-counts")
-    levels = docs.sparkSession.sparkContext.broadcast(spread_levels(described))
+    levels, few_sets = spread_levels(described)
+    levels = docs.sparkSession.sparkContext.broadcast(levels)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in new_sets(batches):
@@ -368,7 +372,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
     signed = docs.select("text").mapInArrow(emit, "signature long, key long, size long")
     shared = stage(signed.repartition("signature").sortWithinPartitions("signature", "key")
-                   .mapInArrow(shared_signatures, SHARED), "shared-signatures")
+                   .mapInArrow(lambda batches: shared_signatures(batches, few_sets), SHARED), "shared-signatures")
     pairs = shared.where("needed IS NOT NULL").groupBy("a", "b", "needed").agg(F.sum("common").alias("common"))
     pairs = stage(pairs.where("common >= needed").select("a", "b"), "pairs")
     crowded = shared.where("needed IS NULL").select("a", "b")
