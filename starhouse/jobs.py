@@ -379,7 +379,7 @@ def sales_by_customer_city(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_delays(spark: SparkSession, root: str) -> DataFrame:
     """Per purchase month: delivered orders, mean delay against the promised date, late share."""
-    return reports.delivery_delays(silver_orders(spark, root))
+    return reports.delivery_delays(read_feed(spark, root, "shop_orders"))
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ map-side — and narrows down on the two middle ranks of each group with value
 histograms: each round keeps, per group and rank, the one bucket out of
 ``BUCKETS`` that holds the rank.  After ``ROUNDS`` rounds a group's candidate
 values are few and a small window finds the exact values at those ranks.
+The two bands of each group are broadcast, so the counts are never shuffled on a group key that has few values.
 Everything stays one lazy Spark plan; nothing is collected to the driver.
 """
 
@@ -40,7 +41,7 @@ def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
     bands = totals.select(group, "lo", "hi", F.inline(ranks))
     keys = [group, "which"]
     for _ in range(ROUNDS):
-        j = counts.join(bands, group).where(F.col("v").between(F.col("lo"), F.col("hi")))
+        j = counts.join(F.broadcast(bands), group).where(F.col("v").between(F.col("lo"), F.col("hi")))
         width = (F.col("hi") - F.col("lo") + 1).cast("double")
         j = j.withColumn("b", F.floor((F.col("v") - F.col("lo")).cast("double") / width * BUCKETS).cast("long"))
         per_bucket = j.groupBy(group, "which", "r", "b").agg(
@@ -48,6 +49,6 @@ def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
         picked = _at_rank(per_bucket, keys, "b", "c")
         bands = picked.select(group, "which", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
                               (F.col("r") - (F.col("_cum") - F.col("c"))).alias("r"))
-    final = counts.join(bands, group).where(F.col("v").between(F.col("lo"), F.col("hi")))
+    final = counts.join(F.broadcast(bands), group).where(F.col("v").between(F.col("lo"), F.col("hi")))
     middle = _at_rank(final.select(group, "which", "r", "v", "n"), keys, "v", "n")
     return middle.groupBy(group).agg(F.avg(F.col("v").cast("double")).alias("median"))

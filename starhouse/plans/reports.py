@@ -189,22 +189,13 @@ def repair_payments(payments: DataFrame) -> DataFrame:
 
 def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """People (customer_unique_id) with more than one distinct order, with first and last purchase."""
-    j = orders.select("order_id", "customer_id", "order_purchase_timestamp") \
-        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-    return (j.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.min("order_purchase_timestamp").alias("first_purchase"),
-                 F.max("order_purchase_timestamp").alias("last_purchase"))
-            .where(F.col("orders") > 1))
-
-
-def approx_monthly_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per purchase month: approximate distinct people (HyperLogLog++) and exact distinct orders."""
-    j = orders.select("order_id", "customer_id", "order_purchase_timestamp") \
-        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-    return (j.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month_start"))
-            .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"),
-                 F.count_distinct("order_id").alias("orders")))
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month")
+    j = (orders.select("order_id", "customer_id", month.alias("month_start"))
+         .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
+    # Apart, since next to an exact distinct count Spark would keep a sketch for every order.
+    buyers = j.groupBy("month_start").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
+    counted = j.groupBy(F.col("month_start").alias("month")).agg(F.count_distinct("order_id").alias("orders"))
+    return buyers.join(counted, F.col("month_start").eqNullSafe(F.col("month"))).select("month_start", "buyers", "orders")
 
 
 def approx_milestone_gaps(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -256,20 +247,17 @@ def suggest_city_fixes(customers: DataFrame, geo: DataFrame, max_edits: int = 2)
                        F.col("_best.distance").cast("int").alias("distance"))
 
 
-def delivery_delays(silver_orders: DataFrame) -> DataFrame:
-    """Per purchase month, delivered orders and how late they arrived against the promised date.
+def delivery_delays(orders: DataFrame) -> DataFrame:
+    """Per purchase month, delivered orders and how many days after the promised date they arrived.
 
-    Uses the repaired silver timeline; ``late_share`` is the share of delivered
-    orders that arrived after the estimated delivery date.
+    Promises are made by the day, so an order that arrives on the promised day is on time.  Orders without a recorded
+    delivery are left out; ``late_share`` is the share of orders that arrived on a later day.
     """
-    d = silver_orders.where((F.col("order_status") == "delivered")
-                            & F.col("order_delivered_customer_date").isNotNull()
-                            & F.col("order_estimated_delivery_date").isNotNull())
-    delay_days = F.expr("timestampdiff(SECOND, order_estimated_delivery_date, order_delivered_customer_date)") / 86400.0
-    return (d.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("delivered"),
-                 F.avg(delay_days).alias("mean_delay_days"),
-                 F.avg((delay_days > 0).cast("double")).alias("late_share")))
+    delay = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+    known = orders.where(F.col("order_status") == "delivered").withColumn("delay", delay).where("delay IS NOT NULL")
+    return (known.groupBy(F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("delivered"), F.avg("delay").alias("mean_delay_days"),
+                 F.avg((F.col("delay") > 0).cast("double")).alias("late_share")))
 
 
 def payment_mix(payments: DataFrame) -> DataFrame:

@@ -44,16 +44,23 @@ def new_version() -> str:
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
                 table_comment: str | None = None) -> None:
-    """(Re)create external table ``name`` over the Parquet files at ``path``.
+    """Make external table ``name`` read the Parquet files at ``path``.
 
-    Only the catalog entry is replaced; a managed table of that name is refused,
-    since dropping it would delete its files.
+    An existing table with the same columns is pointed there in one step, so it can be read at any time; only a
+    table whose columns changed is created anew.  A managed table of that name is refused, since dropping it
+    would delete its files.
     """
     if "." in name:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise RuntimeError(f"{name} is a managed table; refusing to replace it")
+        columns = schema or spark.read.parquet(path).schema
+        if [(f.name, f.dataType, f.metadata.get("comment")) for f in spark.table(name).schema] == \
+                [(f.name, f.dataType, f.metadata.get("comment")) for f in columns]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
     kwargs = {"schema": schema} if schema is not None else {}
     if table_comment:

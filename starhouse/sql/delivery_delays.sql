@@ -1,31 +1,7 @@
--- Per purchase month: delivered orders, mean delay against the promised date in days, share delivered late.
-WITH t AS (SELECT epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp) AS g1,
-                  epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at) AS g2,
-                  epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date) AS g3
-           FROM shop_orders
-           WHERE order_status = 'delivered'
-             AND order_purchase_timestamp < order_approved_at
-             AND order_approved_at < order_delivered_carrier_date
-             AND order_delivered_carrier_date < order_delivered_customer_date),
-     g AS (SELECT to_microseconds(CAST(round(median(g1::DOUBLE)) AS BIGINT)) AS g1,
-                  to_microseconds(CAST(round(median(g2::DOUBLE)) AS BIGINT)) AS g2,
-                  to_microseconds(CAST(round(median(g3::DOUBLE)) AS BIGINT)) AS g3 FROM t),
-     a AS (SELECT o.*, g.g2, g.g3,
-                  CASE WHEN o.order_approved_at IS NULL OR o.order_approved_at <= o.order_purchase_timestamp
-                       THEN o.order_purchase_timestamp + g.g1 ELSE o.order_approved_at END AS ap
-           FROM shop_orders o, g),
-     c AS (SELECT *, CASE WHEN order_delivered_carrier_date IS NULL OR order_delivered_carrier_date <= ap
-                          THEN ap + g2 ELSE order_delivered_carrier_date END AS ca FROM a)
-, s AS (SELECT order_id, customer_id, order_status, order_purchase_timestamp, ap AS order_approved_at,
-       ca AS order_delivered_carrier_date,
-       CASE WHEN order_delivered_customer_date IS NULL OR order_delivered_customer_date <= ca
-            THEN ca + g3 ELSE order_delivered_customer_date END AS order_delivered_customer_date,
-       order_estimated_delivery_date
-FROM c),
-     d AS (SELECT date_trunc('month', CAST(order_purchase_timestamp AS DATE))::DATE AS month_start,
-                  trunc((epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 1000000) / 86400.0 AS delay
-           FROM s WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
-             AND order_estimated_delivery_date IS NOT NULL)
+-- Per purchase month: delivered orders, mean days after the promised date, share delivered on a later day.
+WITH d AS (SELECT date_trunc('month', CAST(order_purchase_timestamp AS DATE))::DATE AS month_start,
+                  date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) AS delay
+           FROM shop_orders WHERE order_status = 'delivered')
 SELECT month_start, count(*)::BIGINT AS delivered, avg(delay) AS mean_delay_days,
        avg(CASE WHEN delay > 0 THEN 1.0 ELSE 0.0 END) AS late_share
-FROM d GROUP BY month_start
+FROM d WHERE delay IS NOT NULL GROUP BY month_start

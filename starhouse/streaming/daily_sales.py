@@ -3,9 +3,9 @@
 Each micro-batch joins its lines to the (static) orders, reduces them to one
 row per (purchase date, order) and writes that partial result under its own
 batch id.  Spark replays an unfinished batch with the same id and the same
-lines; each attempt writes its own folder and readers take one committed
-attempt per batch id, so a replay never double counts and nothing is deleted.  The daily figures are a small aggregation over
-the partial results, which stays exact for distinct orders because every
+lines; each attempt writes its own folder and is recorded once complete, and readers take one recorded
+attempt per batch id, so neither a replay nor a stopped attempt distorts the figures.  The daily figures are a
+small aggregation over the partial results, which stays exact for distinct orders because every
 partial row keeps its order id.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.streaming.commits import read_committed, record_commit
+
 
 def order_dates(orders: DataFrame) -> DataFrame:
     """(order_id, purchase_date) of every order row; repeated order rows stay repeated."""
@@ -48,8 +50,9 @@ def stream_daily_sales(spark: SparkSession, items_source: str, items_schema: T.S
     dates = order_dates(orders).repartition(partitions, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        _partial(batch, dates).write.parquet(f"{state_path}/batch_id={batch_id}/attempt={attempt}")
+        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        _partial(batch, dates).write.parquet(f"{state_path}/{attempt}")
+        record_commit(spark, state_path, batch_id, attempt)
 
     try:
         query = (lines.writeStream.foreachBatch(fold)
@@ -62,9 +65,9 @@ def stream_daily_sales(spark: SparkSession, items_source: str, items_schema: T.S
 
 def daily_sales(spark: SparkSession, state_path: str) -> DataFrame:
     """Current daily figures: revenue, joined item rows and distinct orders per purchase date."""
-    written = spark.read.parquet(state_path)
-    chosen = written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    parts = written.join(chosen, ["batch_id", "attempt"], "left_semi")
+    parts = read_committed(spark, state_path)
+    if parts is None:
+        parts = spark.createDataFrame([], "purchase_date date, order_id string, revenue decimal(21,2), items bigint")
     return (parts.groupBy("purchase_date")
             .agg(F.sum("revenue").cast(T.DecimalType(21, 2)).alias("revenue"),
                  F.sum("items").alias("items"),

@@ -1,14 +1,9 @@
 """Upsert batches of rows into a table keyed by one column, the latest row per key winning.
 
-Every stored row carries its position in the feed (batch number, row number).
-A merge takes, per key, the row with the greatest position among the stored
-rows and the batch: ``max_by`` is a partial aggregation, so even a key holding
-a large share of the rows is reduced map-side before the shuffle.  Because the
-winner depends only on positions, merging a batch again changes nothing.
-
-Each merge writes a complete new version of the table into a new folder;
-readers take the highest committed version, so a failed merge leaves the
-previous one in place and nothing is ever deleted.
+A merge only appends its batch, each row with its position in the feed (batch number, row number); readers take, per
+key, the row with the greatest position.  ``max_by`` is a partial aggregation, so even a key holding a large share
+of the rows is reduced before the shuffle.  Because the winner depends only on positions, merging a batch again
+changes nothing, and only batches whose write was completed and recorded are read.
 """
 
 from __future__ import annotations
@@ -18,39 +13,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starhouse.streaming.commits import read_committed, record_commit
+
 BATCH, POS = "_merge_batch", "_merge_pos"
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    try:
-        versions = spark.read.parquet(table_path).select("version").distinct().collect()
-    except Exception:  # no version written yet
-        return None
-    return max(r[0] for r in versions) if versions else None
+def latest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the row with the greatest position."""
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.struct(BATCH, POS)).alias("_w")).select("_w.*")
 
 
-def read_merged(spark: SparkSession, table_path: str, with_positions: bool = False) -> DataFrame | None:
-    v = current_version(spark, table_path)
-    if v is None:
-        return None
-    stored = spark.read.parquet(table_path).where(F.col("version") == v)
-    first = stored.agg(F.min("attempt").alias("attempt"))
-    df = stored.join(F.broadcast(first), "attempt", "left_semi").drop("version", "attempt")
-    return df if with_positions else df.drop(BATCH, POS)
+def read_merged(spark: SparkSession, table_path: str, key: str) -> DataFrame | None:
+    """The current row of every key; None before the first merge."""
+    stored = read_committed(spark, table_path)
+    return None if stored is None else latest_rows(stored, key).drop(BATCH, POS)
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, key: str, batch_no: int,
-                position: str) -> int:
-    """Merge ``batch`` (rows ordered by column ``position``) as batch number ``batch_no``; returns the version."""
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, key: str, batch_no: int, position: str) -> None:
+    """Merge ``batch`` (rows ordered by column ``position``, those without a key ignored) as batch number ``batch_no``."""
     cols = [c for c in batch.columns if c != position]
     incoming = (batch.where(F.col(key).isNotNull())
                 .select(*cols, F.lit(batch_no).cast("long").alias(BATCH), F.col(position).cast("long").alias(POS)))
-    stored = read_merged(spark, table_path, with_positions=True)
-    rows = incoming if stored is None else stored.select(*cols, BATCH, POS).unionByName(incoming)
-    winner = (rows.groupBy(key)
-              .agg(F.max_by(F.struct(*cols, BATCH, POS), F.struct(BATCH, POS)).alias("_w"))
-              .select("_w.*"))
-    prev = current_version(spark, table_path)
-    version = 0 if prev is None else prev + 1
-    winner.write.parquet(f"{table_path}/version={version}/attempt={uuid.uuid4().hex}")
-    return version
+    attempt = f"batch-{batch_no}-{uuid.uuid4().hex}"
+    latest_rows(incoming, key).write.parquet(f"{table_path}/{attempt}")
+    record_commit(spark, table_path, batch_no, attempt)

@@ -151,7 +151,7 @@ def test_merge_latest_wins_and_remerge_is_harmless(spark):
     merge_batch(spark, table, df.where("pos < 3"), "order_id", 0, "pos")
     merge_batch(spark, table, df.where("pos >= 3"), "order_id", 1, "pos")
     merge_batch(spark, table, df.where("pos < 3"), "order_id", 0, "pos")
-    got = sorted(tuple(r) for r in read_merged(spark, table).collect())
+    got = sorted(tuple(r) for r in read_merged(spark, table, "order_id").collect())
     assert got == [("a", "v2"), ("b", "v2"), ("c", "v1")]
 
 
