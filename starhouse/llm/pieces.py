@@ -235,7 +235,7 @@ def encode(docs: DataFrame, model: str | None = None, text: str = "text") -> Dat
                 ids = encoder.encode(texts.to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(at, len(ids)), ids], names=["row", "pieces"])
 
-    source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"), F.array().cast("array<int>").alias("pieces"))
+    source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"), F.lit(None).cast("array<int>").alias("pieces"))
     return source.select("row", "text").mapInArrow(run, source.select("row", "pieces").schema)
 
 

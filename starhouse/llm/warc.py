@@ -158,22 +158,22 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     headers and ``payload`` is null.  A file that does not begin with a record has none, and a record
     whose end lies behind the end of its file is left out with all that would follow it.
     """
-    pieces = pieces_of(spark, path)
-    pieces = stage(pieces, "pieces")
+    pieces = stage(pieces_of(spark, path), "pieces", compression="zstd")
     placed = stage(with_offsets(pieces), "places")
     reached = stage(reached_records(placed), "records")
     whole = F.col("next") == F.col("at") + F.col("bytes") + len(MARK)
-    # Few pieces are anything but a whole record, so only those few are singled out.
+    # Few pieces are anything but a whole record.  Written first, those few are sent to the payloads, which stay in place.
     place = ["file", "split", "turn"]
-    others = stage(placed.join(reached.where(whole), place, "left_anti"), "other-pieces")
-    preamble = pieces.join(placed, place, "left_anti").select(*place)
-    records = pieces.join(others.select(*place).union(preamble), place, "left_anti").select("value")
+    apart = stage(pieces.select(*place).join(reached.where(whole).select(*place), place, "left_anti"), "other-pieces")
+    records = pieces.join(apart, place, "left_anti").select("value")
+    others = placed.join(apart, place, "left_semi")
     # The pieces of a record that holds marks lie between its offset and its end.
     split_up = reached.where(~whole).select("file", "at", F.col("at").alias("start"), F.col("next").alias("end"))
     spans = Window.partitionBy("file").orderBy("at")
     owned = (others.select(*place, "at", "bytes").join(split_up, ["file", "at"], "left")
              .select(*place, "at", "bytes", F.last("start", True).over(spans).alias("owner"),
                      F.last("end", True).over(spans).alias("end")).where("at < end"))
+    owned = stage(owned, "owned-pieces")
     joined = (owned.join(pieces.select(*place, "value"), place).groupBy("file", "owner", "end")
               .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"),
                    F.sum(F.col("bytes") + len(MARK)).alias("size"))
