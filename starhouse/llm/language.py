@@ -21,7 +21,7 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 UNKNOWN = "und"
-#: Labelled documents that the network learns from, at most; chosen by a hash of their id.
+#: Labelled texts that the network learns from, at most; chosen by a hash of the text.
 LARGEST_SAMPLE = 4000
 
 
@@ -128,15 +128,26 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 8, batch: int = 256
     return net
 
 
+def lowest_hashes(labelled: DataFrame, most: int) -> DataFrame:
+    """The ``most`` different texts with the lowest hashes: ``text`` and ``lang``.
+
+    An estimate of how many texts there are tells below which hash twice as many lie, and only those are moved and sorted.
+    """
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
+    texts = labelled.agg(F.approx_count_distinct("hash")).first()[0]
+    below = min((1 << 64) - 1, (2 * most << 64) // max(1, texts)) - (1 << 63)
+    return (labelled.where(F.col("hash") <= below).groupBy("hash", "lang").agg(F.min("text").alias("text"))
+            .orderBy("hash", "lang").limit(most).select("text", "lang"))
+
+
 def identify(docs: DataFrame, labelled: DataFrame, text: str = "text", largest_sample: int = LARGEST_SAMPLE) -> DataFrame:
     """Learn from ``labelled`` (``text``, ``lang``), then tell the language of every row of ``docs``.
 
     Returns ``row`` (a struct of all columns), ``language`` and ``score``, the probability of that language.  A text that
     is null or has no letter is ``und`` with score 0, and so is every text if there is nothing to learn from.  Only
-    ``text`` is looked at.  At most ``largest_sample`` labelled texts are learned from.
+    ``text`` is looked at.  At most ``largest_sample`` labelled texts are learned from, each of them once.
     """
-    sample = labelled.where("text IS NOT NULL AND text <> '' AND lang IS NOT NULL").select("text", "lang")
-    sample = sample.orderBy(F.xxhash64("text"), "text", "lang").limit(largest_sample).toArrow()
+    sample = lowest_hashes(labelled.where("text IS NOT NULL AND text <> '' AND lang IS NOT NULL"), largest_sample).toArrow()
     network = fit(sample["text"].combine_chunks(), sample["lang"].to_pylist()) if len(sample) else None
     network = docs.sparkSession.sparkContext.broadcast(network)
 
