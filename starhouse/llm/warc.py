@@ -158,7 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     headers and ``payload`` is null.  A file that does not begin with a record has none, and a record
     whose end lies behind the end of its file is left out with all that would follow it.
     """
-    pieces = stage(pieces_of(spark, path), "pieces", compression="zstd")
+    pieces = stage(pieces_of(spark, path), "pieces", compression="gzip")
     placed = stage(with_offsets(pieces), "places")
     reached = stage(reached_records(placed), "records")
     whole = F.col("next") == F.col("at") + F.col("bytes") + len(MARK)
