@@ -19,8 +19,7 @@ def _first_col(df: DataFrame) -> Column:
 
 def _explode_hits(df: DataFrame, keep: list[Column], hits: list[Column]) -> DataFrame:
     """One output row per input row and TRUE hit; ``hits`` are structs that are NULL when not hit."""
-    return (df.select(*keep, F.explode(F.array(*hits)).alias("_hit"))
-            .where(F.col("_hit").isNotNull()))
+    return df.select(*keep, F.explode(F.array_compact(F.array(*hits))).alias("_hit"))
 
 
 def row_counts(pairs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
@@ -125,10 +124,12 @@ def repairable_keys(df: DataFrame, key: str, value: str, ref: DataFrame, ref_key
 def key_fanout(df: DataFrame, table: str, key: Column) -> DataFrame:
     """Non-NULL key values carried by several rows, with rows and distinct whole rows per key.
 
-    Identical copies are first collapsed to (row, copies), so a key with many
-    copies costs one row per distinct variant in the final aggregation.
+    Rows are told apart by a 64-bit hash, so only keys and hashes are shuffled, and
+    identical copies are first collapsed to (hash, copies).  The hash covers which
+    columns are NULL, since hashing skips NULLs.
     """
-    variants = (df.select(key.alias("_key"), F.struct(*df.columns).alias("_row"))
+    row = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    variants = (df.select(key.alias("_key"), row.alias("_row"))
                 .where(F.col("_key").isNotNull())
                 .groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_copies")))
     return (variants.groupBy("_key").agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("variants"))

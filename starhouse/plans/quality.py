@@ -125,7 +125,8 @@ def enforce_bronze_contract(bronze: dict[str, DataFrame]) -> DataFrame:
 
 # The whole suite as one report ------------------------------------------------
 
-WARNING_RULES = {("products", "value_range"), ("order_payments", "value_range")}
+#: Accepted zero values, and sellers that the silver load leaves out because their state is unknown.
+WARNING_RULES = {("products", "value_range"), ("order_payments", "value_range"), ("sellers", "row_count")}
 
 
 def _row_rule_counts(df: DataFrame, table: str) -> list[tuple[str, F.Column]]:
@@ -174,8 +175,8 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
 
     Row-level rules of a table are counted together in one aggregation pass
     over that table; rules over sets of rows (row counts, repeated keys,
-    orphans) add one aggregation each.  Two rules are expected to find rows
-    (accepted zero values) and are warnings, the rest errors.
+    orphans) add one aggregation each.  The rules in ``WARNING_RULES`` are
+    expected to find rows and are warnings, the rest errors.
     """
     counted: list[DataFrame] = []
     for table in schemas.BRONZE_FEEDS:

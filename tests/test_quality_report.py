@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from starhouse import jobs
+from starhouse.operators.quality import key_fanout
 
 
 def test_report_counts_match_individual_checks(spark, odd):
@@ -40,3 +43,11 @@ def test_report_counts_match_individual_checks(spark, odd):
         assert row["passed"] == (row["violations"] == 0)
     assert report[("bronze", "products", "value_range")]["severity"] == "warning"
     assert report[("bronze", "shop_orders", "not_null")]["severity"] == "error"
+    assert report[("silver", "sellers", "row_count")]["severity"] == "warning"
+
+
+def test_rows_differing_only_in_where_a_null_is_are_variants(spark):
+    rows = spark.createDataFrame([("k", None, "a"), ("k", "a", None), ("k", "a", None), ("one", "a", "b"), (None, "a", "b")],
+                                 "id string, x string, y string")
+    found = key_fanout(rows, "t", F.col("id")).collect()
+    assert [tuple(r) for r in found] == [("t", "k", 3, 2)]
