@@ -2,14 +2,14 @@
 
 These are the entry points a scheduler or a notebook calls.  They read the
 feeds they need, compose the operators and plans, and return a DataFrame (lazy
-unless the job's purpose is to write).  Silver and gold jobs stamp the load date
-``as_of``; by default they use the fixed ``PINNED_LOAD_DATE`` so that two runs
-over the same feeds give identical tables, and a dated load passes ``as_of``.
+unless the job's purpose is to write).  Silver jobs stamp the load date
+``as_of``, by default the current date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,12 @@ from starhouse.operators.enrich import attach_coordinates, expand_code, join_ord
 from starhouse.operators.impute import MILESTONES, impute_global_median, median_gaps as gaps_of, repair_timeline, \
     median_gaps_micros, training_orders
 from starhouse.operators.keys import surrogate_key
-from starhouse.plans import gold, quality, reports, silver, warehouse
+from starhouse.plans import gold, quality, reports, service, silver, warehouse
 from starhouse.plans.silver import LazyTables
 from starhouse.session import checkpoint_dir
-from starhouse.sources.feeds import read_feed, read_feeds
+from starhouse.sources.feeds import read_feed
 from starhouse.sources.store import LayerStore, overwrite_table
 
-PINNED_LOAD_DATE = dt.date(2024, 1, 15)
-
 ALL_FEEDS = schemas.BRONZE_FEEDS + schemas.LOOKUPS
 
 
@@ -38,8 +36,16 @@ def _feeds(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where the layer jobs keep their tables: a ``starhouse`` folder in the session's warehouse dir."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starhouse"
+    """Where the layer jobs keep their tables: a ``starhouse`` folder in the session's warehouse dir.
+
+    On a cluster ``spark.sql.warehouse.dir`` must name shared storage; its default, a folder where the driver was
+    started, is refused there.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = os.path.abspath("spark-warehouse")
+    if not spark.sparkContext.master.startswith("local") and "/" + folder.removeprefix("file:").lstrip("/") == default:
+        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder; tables cannot live on one machine")
+    return folder + "/starhouse"
 
 
 # cleaning operators ------------------------------------------------------------
@@ -207,56 +213,58 @@ def stamp_load_date(spark: SparkSession, root: str, as_of: dt.date | str | None
     return silver.stamp_load_date(read_feed(spark, root, "order_payments"), "payments_created_date", as_of)
 
 
-# silver tables ----------------------------------------------------------------
+# silver tables: each job builds its table, replaces the stored one and returns the stored rows ------------
+
+def _replace_silver(spark: SparkSession, root: str, table: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return warehouse.replace_silver_table(_feeds(spark, root), LayerStore(spark, warehouse_root(spark)), table, as_of)
+
 
-def silver_products(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_products(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver products: labelled category, zero-filled counts, sizes by median, weight by slope."""
-    return silver.silver_products(read_feed(spark, root, "products"), as_of)
+    return _replace_silver(spark, root, "silver_products", as_of)
 
 
-def silver_orders(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_orders(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver orders: every order's timeline repaired, with the load date."""
-    return silver.silver_orders(read_feed(spark, root, "shop_orders"), as_of)
+    return _replace_silver(spark, root, "silver_orders", as_of)
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Silver item lines: unchanged, failing on a NULL in any column."""
-    return silver.silver_order_items(read_feed(spark, root, "order_items"))
+    return _replace_silver(spark, root, "silver_order_items")
 
 
-def silver_payments(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_payments(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver payments: unchanged, with the load date."""
-    return silver.silver_payments(read_feed(spark, root, "order_payments"), as_of)
+    return _replace_silver(spark, root, "silver_payments", as_of)
 
 
-def silver_reviews(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_reviews(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver reviews: scores imputed by the median, comments labelled, with the load date."""
-    return silver.silver_reviews(read_feed(spark, root, "order_reviews"), as_of)
+    return _replace_silver(spark, root, "silver_reviews", as_of)
 
 
-def silver_sellers(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_sellers(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver sellers: state names, corrected cities, load date; unknown state codes drop out."""
-    f = read_feeds(spark, root, ["sellers", "states", "city_aliases"])
-    return silver.silver_sellers(f["sellers"], f["states"], f["city_aliases"], as_of)
+    return _replace_silver(spark, root, "silver_sellers", as_of)
 
 
-def silver_customers(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_customers(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver customers: state names, corrected cities, load date; unknown state codes drop out."""
-    f = read_feeds(spark, root, ["customers", "states", "city_aliases"])
-    return silver.silver_customers(f["customers"], f["states"], f["city_aliases"], as_of)
+    return _replace_silver(spark, root, "silver_customers", as_of)
 
 
-def silver_geolocation(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def silver_geolocation(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Silver geolocation: one position, city and state per ZIP prefix, with the load date."""
-    return silver.silver_geolocation(read_feed(spark, root, "geolocation"), as_of)
+    return _replace_silver(spark, root, "silver_geolocation", as_of)
 
 
 def silver_category_translation(spark: SparkSession, root: str) -> DataFrame:
     """Silver translation list: unchanged."""
-    return silver.silver_category_translation(read_feed(spark, root, "category_translation"))
+    return _replace_silver(spark, root, "silver_category_translation")
 
 
-def _silver(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> dict[str, DataFrame]:
+def _silver(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     return silver.build_silver(_feeds(spark, root), as_of)
 
 
@@ -272,7 +280,7 @@ def _star_silver(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     plans skip fitting gap medians and size statistics they would not use.
     """
     f = _feeds(spark, root)
-    s = silver.build_silver(f, PINNED_LOAD_DATE)
+    s = silver.build_silver(f)
     return LazyTables({
         **{name: (lambda n=name: s[n]) for name in s},
         "silver_orders": lambda: f["shop_orders"],
@@ -311,13 +319,18 @@ def _gold_silver(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """Silver inputs for the star: as ``_star_silver`` for orders, but with the imputed products the
     product dimension shows."""
     f = _feeds(spark, root)
-    s = silver.build_silver(f, PINNED_LOAD_DATE)
+    s = silver.build_silver(f)
     return LazyTables({**{name: (lambda n=name: s[n]) for name in s}, "silver_orders": lambda: f["shop_orders"]})
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales fact: one row per item and order, five dimension keys, price, freight and total."""
-    return gold.build_gold(_gold_silver(spark, root))["fact_sales"]
+    """Sales fact: one row per item and order, five dimension keys, price, freight and total.
+
+    Keys hold only within one run, so the fact is published together with the five dimensions it was built from.
+    """
+    store = LayerStore(spark, warehouse_root(spark))
+    warehouse.publish_gold(_gold_silver(spark, root), store)
+    return store.table("gold", "fact_sales")
 
 
 def shipping_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -334,12 +347,12 @@ def _rows(spark: SparkSession, root: str, **attrs) -> DataFrame:
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten sellers with most revenue."""
-    return reports.top_sellers(_rows(spark, root))
+    return reports.top_sellers(_rows(spark, root, match=["seller"]))
 
 
 def monthly_top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten sellers with most revenue in each purchase month."""
-    return reports.monthly_top_sellers(_rows(spark, root, with_date=True))
+    return reports.monthly_top_sellers(_rows(spark, root, with_date=True, match=["seller"]))
 
 
 def sales_over_time(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +403,7 @@ def payment_mix(spark: SparkSession, root: str) -> DataFrame:
 def review_scores_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score and review count per English category of the reviewed items."""
     f = _feeds(spark, root)
-    return reports.review_scores_by_category(silver.silver_reviews(f["order_reviews"], PINNED_LOAD_DATE),
+    return reports.review_scores_by_category(silver.silver_reviews(f["order_reviews"]),
                                              f["order_items"], f["products"], f["category_translation"])
 
 
@@ -467,12 +480,34 @@ def suggest_city_fixes(spark: SparkSession, root: str, max_edits: int = 2) -> Da
                                       max_edits)
 
 
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Service record of every seller: late dispatches and review scores."""
+    f = _feeds(spark, root)
+    return service.seller_scorecard(f["order_items"], f["shop_orders"], f["order_reviews"])
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first purchase, how many people buy again in each later month."""
+    return service.customer_retention(read_feed(spark, root, "shop_orders"), read_feed(spark, root, "customers"))
+
+
+def categories_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of product categories in the same order, and how much more often than by chance."""
+    return service.categories_bought_together(read_feed(spark, root, "order_items"), read_feed(spark, root, "products"))
+
+
+def suggest_state_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """State codes for customers and sellers whose own code is missing or contradicts their ZIP."""
+    f = _feeds(spark, root)
+    return service.suggest_state_fixes(f["customers"], f["sellers"], f["geolocation"], f["states"])
+
+
 # data quality -------------------------------------------------------------------
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bronze against silver row counts for the tables whose load keeps every row."""
     f = _feeds(spark, root)
-    return quality.check_row_counts(f, silver.build_silver(f, PINNED_LOAD_DATE))
+    return quality.check_row_counts(f, silver.build_silver(f))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -518,7 +553,7 @@ def check_trimmed_text(spark: SparkSession, root: str) -> DataFrame:
 
 def check_orphan_seller_cities(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned seller cities that never appear in the geolocation samples."""
-    return quality.check_orphan_seller_cities(silver_sellers(spark, root), read_feed(spark, root, "geolocation"))
+    return quality.check_orphan_seller_cities(_silver(spark, root)["silver_sellers"], read_feed(spark, root, "geolocation"))
 
 
 def check_orphan_customer_zips(spark: SparkSession, root: str) -> DataFrame:
@@ -545,7 +580,7 @@ def enforce_bronze_contract(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole quality suite as one report: violations, severity and pass/fail per table and rule."""
     f = _feeds(spark, root)
-    return quality.quality_report(f, silver.build_silver(f, PINNED_LOAD_DATE))
+    return quality.quality_report(f, silver.build_silver(f))
 
 
 # layer jobs over Parquet feeds ------------------------------------------------------
@@ -560,13 +595,13 @@ def overwrite_table_rerun(spark: SparkSession, root: str, table: str = "bronze.s
     return spark.table(table)
 
 
-def load_silver(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def load_silver(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Build and publish the nine silver tables from the feeds in ``root``; rows written per table."""
     checkpoint_dir(spark)
     return warehouse.load_silver(_feeds(spark, root), LayerStore(spark, warehouse_root(spark)), as_of)
 
 
-def publish_gold(spark: SparkSession, root: str, as_of: dt.date | str | None = PINNED_LOAD_DATE) -> DataFrame:
+def publish_gold(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Publish silver, then build and publish the six star tables from the stored silver; rows per table."""
     store = LayerStore(spark, warehouse_root(spark))
     run = store.new_run()

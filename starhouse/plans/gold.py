@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from starhouse.functions.dates import calendar_columns
 from starhouse.operators.enrich import attach_coordinates, resolve_keys
 from starhouse.operators.keys import small_key, surrogate_key
+from starhouse.plans.reports import union_all
+from starhouse.session import scratch_path
 
 # Status groups: exact status values per group; anything else falls to DEFAULT_STATUS_GROUP.
 STATUS_GROUPS = {"final": ["delivered"], "in_progress": ["shipped", "approved", "invoiced", "processing"]}
@@ -164,37 +166,63 @@ def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {**dims, "fact_sales": fact_sales(silver["silver_order_items"], silver["silver_orders"], dims)}
 
 
+def repeated_members(members: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each dimension, the natural keys that several of its rows share, each as often as it occurs.
+
+    A left join with these repeats fact rows exactly as a join with the whole
+    dimension would.  They are few, and they are stored first: Spark then knows
+    their size and joins them without moving the fact rows, unless they are many.
+    """
+    if not members:
+        return {}
+    counted = union_all([
+        rows.where(F.col(f"{name}_id").isNotNull()).groupBy(F.col(f"{name}_id").alias("id"))
+        .agg(F.count(F.lit(1)).cast("int").alias("copies")).where("copies > 1")
+        .select(F.lit(name).alias("dimension"), "id", "copies") for name, rows in members.items()])
+    spark = counted.sparkSession
+    path = scratch_path(spark, "repeated-keys")
+    counted.write.parquet(path)
+    stored = spark.read.schema(counted.schema).parquet(path)
+    return {name: stored.where(F.col("dimension") == name)
+            .select(F.explode(F.array_repeat("id", F.col("copies"))).alias(f"{name}_id")) for name in members}
+
+
 def sales_rows(silver: dict[str, DataFrame], customer_attrs: list[str] = (), seller_attrs: list[str] = (),
-               product_attrs: list[str] = (), with_status: bool = False, with_date: bool = False) -> DataFrame:
+               product_attrs: list[str] = (), with_status: bool = False, with_date: bool = False,
+               match: list[str] = ()) -> DataFrame:
     """Fact rows joined to their dimension rows on natural keys, with the requested attributes.
 
-    Every row of the fact appears exactly as often as in ``fact_sales`` (the
-    customer, seller and product dimensions are always joined, since repeated
-    natural keys there multiply facts); ``matched_*`` tells whether the key
-    would be non-NULL.  Columns: order_id, order_item_id, total, price,
-    freight_value, purchase_date, the requested attributes, matched_* flags.
+    Every row of the fact appears exactly as often as in ``fact_sales``, where
+    repeated natural keys of customers, sellers and products multiply facts.
+    Columns: order_id, order_item_id, total, price, freight_value,
+    purchase_date, the requested attributes, and ``matched_*`` (whether the key
+    would be non-NULL) for each of 'customer', 'seller' and 'product' that has
+    attributes here or is named in ``match``.  The other dimensions are not
+    joined as a whole: only their repeated keys are.
     """
     def positioned(attrs) -> bool:
         return any(a.endswith(("_lat", "_lng")) for a in attrs)
-    cust = customer_rows(silver["silver_customers"], silver["silver_geolocation"], positioned(customer_attrs)) \
-        .select("customer_id", *customer_attrs, F.lit(True).alias("matched_customer"))
-    sell = seller_rows(silver["silver_sellers"], silver["silver_geolocation"], positioned(seller_attrs)) \
-        .select("seller_id", *seller_attrs, F.lit(True).alias("matched_seller"))
-    prod = silver["silver_products"] \
-        .select("product_id", *product_attrs, F.lit(True).alias("matched_product"))
-    lines = _lines(silver["silver_order_items"], silver["silver_orders"], cust).select(
-        "order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_status",
-        "purchase_date", "price", "freight_value", (F.col("price") + F.col("freight_value")).alias("total"),
-        *customer_attrs, "matched_customer")
-    rows = (lines.join(sell, "seller_id", "left")
-            .join(prod, "product_id", "left"))
+    attrs = {"customer": customer_attrs, "seller": seller_attrs, "product": product_attrs}
+    members = {
+        "customer": customer_rows(silver["silver_customers"], silver["silver_geolocation"], positioned(customer_attrs)),
+        "seller": seller_rows(silver["silver_sellers"], silver["silver_geolocation"], positioned(seller_attrs)),
+        "product": silver["silver_products"],
+    }
+    whole = [name for name in attrs if attrs[name] or name in match]
+    dims = {name: members[name].select(f"{name}_id", *attrs[name], F.lit(True).alias(f"matched_{name}")) for name in whole}
+    dims |= repeated_members({name: rows for name, rows in members.items() if name not in whole})
+    rows = (_lines(silver["silver_order_items"], silver["silver_orders"], dims["customer"])
+            .withColumn("total", F.col("price") + F.col("freight_value"))
+            .join(dims["seller"], "seller_id", "left")
+            .join(dims["product"], "product_id", "left"))
+    rows = rows.withColumns({f"matched_{name}": F.coalesce(F.col(f"matched_{name}"), F.lit(False)) for name in whole})
+    rows = rows.select("order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_status", "purchase_date",
+                       "price", "freight_value", "total", *[a for name in attrs for a in attrs[name]],
+                       *[f"matched_{name}" for name in whole])
     if with_status:
         rows = rows.withColumn("status_group", F.when(F.col("order_status").isNotNull(),
                                                       status_group(F.col("order_status"))))
-    if not with_date:
-        rows = rows.drop("purchase_date")
-    return rows.withColumns({f"matched_{n}": F.coalesce(F.col(f"matched_{n}"), F.lit(False))
-                             for n in ("customer", "seller", "product")})
+    return rows if with_date else rows.drop("purchase_date")
 
 
 def star_sales_rows(gold: Mapping[str, DataFrame], customer_attrs: list[str] = (), seller_attrs: list[str] = (),

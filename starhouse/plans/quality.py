@@ -133,6 +133,8 @@ def _row_rule_counts(df: DataFrame, table: str) -> list[tuple[str, F.Column]]:
     """(rule, violation count) for every rule that looks at one row of ``table`` at a time."""
     rules: list[tuple[str, F.Column]] = []
     cols = set(df.columns)
+    if table in dict(ROW_COUNT_PAIRS):
+        rules.append(("row_count", F.count(F.lit(1))))
     if table in REQUIRED_FILLED:
         req = [c for c in df.columns if c in REQUIRED_FILLED[table]]
         any_null = F.lit(False)
@@ -186,17 +188,20 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
         agg = bronze[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
         cells = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"r{i}").cast("long").alias("violations"))
                           for i, (r, _) in enumerate(rules)])
-        counted.append(agg.select(F.lit("bronze").alias("layer"), F.lit(table).alias("table_name"), F.inline(cells)))
+        layer = F.when(F.col("rule") == "row_count", "silver").otherwise("bronze")
+        counted.append(agg.select(F.lit(table).alias("table_name"), F.inline(cells))
+                       .select(layer.alias("layer"), "table_name", "rule", "violations"))
 
     def add(layer: str, rule: str, df: DataFrame, table: str | None = None) -> None:
         grp = F.lit(table) if table else F.col("table_name")
         counted.append(df.groupBy(grp.alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
                        .select(F.lit(layer).alias("layer"), "table_name", F.lit(rule).alias("rule"), "violations"))
 
-    rc = check_row_counts(bronze, silver)
-    counted.append(rc.select(F.lit("silver").alias("layer"), "table_name", F.lit("row_count").alias("rule"),
-                             F.when(F.col("same"), 0).otherwise(F.abs(F.col("bronze_rows") - F.col("silver_rows")))
-                             .cast("long").alias("violations")))
+    # The rule's bronze rows were counted above; less the silver rows they give the difference.
+    for table, stored in ROW_COUNT_PAIRS:
+        counted.append(silver[stored].agg((-F.count(F.lit(1))).alias("violations"))
+                       .select(F.lit("silver").alias("layer"), F.lit(table).alias("table_name"),
+                               F.lit("row_count").alias("rule"), "violations"))
     fanout = check_lookup_key_fanout(bronze)
     add("bronze", "unique_key", fanout.where(F.col("table_name").isin("products", "shop_orders")))
     add("silver", "orphan_city", check_orphan_seller_cities(silver["silver_sellers"], bronze["geolocation"]),
@@ -206,7 +211,7 @@ def quality_report(bronze: dict[str, DataFrame], silver: dict[str, DataFrame]) -
     add("bronze", "key_fanout", fanout)
     spark = bronze["products"].sparkSession
     rules = spark.createDataFrame(_RULE_LIST, "layer string, table_name string, rule string")
-    found = union_all(counted).groupBy("layer", "table_name", "rule").agg(F.sum("violations").alias("violations"))
+    found = union_all(counted).groupBy("layer", "table_name", "rule").agg(F.abs(F.sum("violations")).alias("violations"))
     report = rules.join(found, ["layer", "table_name", "rule"], "full").fillna(0, ["violations"])
     warn = F.lit(False)
     for t, r in WARNING_RULES:

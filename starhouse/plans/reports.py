@@ -64,18 +64,21 @@ def monthly_top_sellers(rows: DataFrame, k: int = 10) -> DataFrame:
 def sales_over_time(rows: DataFrame, grains: list[str] = GRAINS) -> DataFrame:
     """Sales per period for each grain; facts without a purchase date are left out.
 
-    Rows are first reduced to one per (date, order), then each is placed in
-    every grain's period by one explode and a single aggregation.
+    Rows are reduced to one per order and date, and then to one per order and
+    period, where the order already lies; only each task's sums per period are
+    moved to add them up.
     """
     per_order_day = (rows.where(F.col("purchase_date").isNotNull())
-                     .groupBy("purchase_date", "order_id")
+                     .groupBy("order_id", "purchase_date")
                      .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("items")))
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(F.col("purchase_date"), g).alias("period_start"))
                         for g in grains])
     placed = per_order_day.select(F.inline(periods), "order_id", "revenue", "items")
-    return (placed.groupBy("grain", "period_start")
+    per_order = placed.groupBy("order_id", "grain", "period_start").agg(
+        F.sum("revenue").alias("revenue"), F.sum("items").alias("items"))
+    return (per_order.groupBy("grain", "period_start")
             .agg(F.sum("revenue").cast("decimal(21,2)").alias("revenue"), F.sum("items").alias("items"),
-                 F.count_distinct("order_id").alias("orders")))
+                 F.count("order_id").alias("orders")))
 
 
 def sales_peak(over_time: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ WEIGHT = "product_weight_g"
 MEASURES = [WEIGHT, *SIZES]
 COUNTS = ["product_name_length", "product_description_length", "product_photos_qty"]
 CATEGORY = "product_category_name"
+LOAD_DATE_SUFFIX = "_created_date"  # ends the name of every load date column
 
 
 def load_date(as_of: dt.date | str | None = None) -> Column:

@@ -9,13 +9,14 @@ are observed while writing, not by a second scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse import schemas
+from starhouse import dictionary, schemas
 from starhouse.plans.gold import GOLD_TABLES, build_gold
-from starhouse.plans.silver import SILVER_TABLES, build_silver
+from starhouse.plans.silver import LOAD_DATE_SUFFIX, SILVER_TABLES, build_silver
 from starhouse.sources.contract import enforce_contract
 from starhouse.sources.csv import ingest_feed
 from starhouse.sources.store import LayerStore, Written
@@ -28,6 +29,11 @@ def _counts(spark: SparkSession, written: list[Written], with_layer: bool = Fals
     return spark.createDataFrame(rows, ddl)
 
 
+def _write(store: LayerStore, layer: str, table: str, df: DataFrame, run: str) -> Written:
+    """Write a new version of a table with its entries in the data dictionary."""
+    return store.write(layer, table, df, run, *dictionary.describe(layer, table))
+
+
 def csv_feed_path(feeds_dir: str, feed: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{feed}.csv"
 
@@ -37,19 +43,19 @@ def write_bronze(spark: SparkSession, feeds_dir: str, store: LayerStore, run: st
     written = []
     for feed in schemas.BRONZE_FEEDS:
         df = enforce_contract(ingest_feed(spark, csv_feed_path(feeds_dir, feed), feed), feed)
-        written.append(store.write("bronze", feed, df, run))
+        written.append(_write(store, "bronze", feed, df, run))
     return written
 
 
 def write_silver(bronze: dict[str, DataFrame], store: LayerStore, run: str,
                  as_of: dt.date | str | None) -> list[Written]:
     silver = build_silver(bronze, as_of)
-    return [store.write("silver", name, silver[name], run) for name in SILVER_TABLES]
+    return [_write(store, "silver", name, silver[name], run) for name in SILVER_TABLES]
 
 
 def write_gold(silver: dict[str, DataFrame], store: LayerStore, run: str) -> list[Written]:
     gold = build_gold(silver)
-    return [store.write("gold", name, gold[name], run) for name in GOLD_TABLES]
+    return [_write(store, "gold", name, gold[name], run) for name in GOLD_TABLES]
 
 
 def _read(store: LayerStore, written: list[Written]) -> dict[str, DataFrame]:
@@ -72,6 +78,37 @@ def load_silver(bronze: dict[str, DataFrame], store: LayerStore, as_of: dt.date
     return _counts(store.spark, written)
 
 
+def replace_silver_table(bronze: Mapping[str, DataFrame], store: LayerStore, table: str,
+                         as_of: dt.date | str | None) -> DataFrame:
+    """Build one silver table from bronze and put it in place of the stored one; returns the stored rows.
+
+    The other tables stay as they are, and so does this one if the build fails.
+    """
+    run = store.new_run()
+    written = _write(store, "silver", table, build_silver(bronze, as_of)[table], run)
+    store.publish([written], run)
+    return store.spark.read.parquet(written.path)
+
+
+def reload_silver_table(bronze: Mapping[str, DataFrame], store: LayerStore, table: str,
+                        as_of: dt.date | str | None) -> DataFrame:
+    """Replace one stored silver table; returns the rows and load date of every stored silver table."""
+    replace_silver_table(bronze, store, table, as_of)
+    return silver_state(store)
+
+
+def silver_state(store: LayerStore) -> DataFrame:
+    """(table_name, rows, load_date) of every stored silver table; NULL for tables without a load date."""
+    states = []
+    for row in store.current().where("layer = 'silver'").collect():  # a row per table
+        df = store.spark.read.parquet(row["path"])
+        stamped = [c for c in df.columns if c.endswith(LOAD_DATE_SUFFIX)]
+        load_date = F.max(stamped[0]).cast("date") if stamped else F.lit(None).cast("date")
+        states.append(df.agg(F.count(F.lit(1)).alias("rows"), load_date.alias("load_date"))
+                      .select(F.lit(row["table_name"]).alias("table_name"), "rows", "load_date"))
+    return union_all(states)
+
+
 def publish_gold(silver: dict[str, DataFrame], store: LayerStore) -> DataFrame:
     """Build the star schema from silver and publish all six tables together. Rows per table."""
     run = store.new_run()
@@ -105,3 +142,15 @@ def load_audit(store: LayerStore) -> DataFrame:
         .select(F.lit(r["layer"]).alias("layer"), F.lit(r["table_name"]).alias("table_name"), "rows")
         for r in current
     ])
+
+
+def describe_layers(store: LayerStore) -> DataFrame:
+    """The data dictionary as stored: type and meaning of every column of every published table."""
+    catalog, rows = store.spark.catalog, []
+    for layer, table in store.current().select("layer", "table_name").collect():  # a row per table
+        name = f"{layer}.{table}"
+        comment = catalog.getTable(name).description
+        rows += [(layer, table, f.name, i, f.dataType.simpleString(), comment, f.metadata.get("comment"))
+                 for i, f in enumerate(store.spark.table(name).schema, 1)]
+    return store.spark.createDataFrame(rows, "layer string, table_name string, column_name string, position int, "
+                                             "data_type string, table_comment string, column_comment string")

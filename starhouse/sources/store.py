@@ -21,6 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,19 +47,26 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType
                 table_comment: str | None = None) -> None:
     """Make external table ``name`` read the Parquet files at ``path``.
 
-    An existing table with the same columns is pointed there in one step, so it can be read at any time; only a
-    table whose columns changed is created anew.  A managed table of that name is refused, since dropping it
-    would delete its files.
+    An existing table with the same columns is pointed there in one step, so it can be read at any time, and its
+    comments are brought up to date; only a table whose columns changed is created anew.  A managed table of that
+    name is refused, since dropping it would delete its files.
     """
     if "." in name:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
+        table = spark.catalog.getTable(name)
+        if table.tableType == "MANAGED":
             raise RuntimeError(f"{name} is a managed table; refusing to replace it")
         columns = schema or spark.read.parquet(path).schema
-        if [(f.name, f.dataType, f.metadata.get("comment")) for f in spark.table(name).schema] == \
-                [(f.name, f.dataType, f.metadata.get("comment")) for f in columns]:
+        old = spark.table(name).schema
+        if [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in columns]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(path)}'")
+            for before, now in zip(old, columns):
+                comment = now.metadata.get("comment")
+                if comment and comment != before.metadata.get("comment"):
+                    spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{now.name}` COMMENT '{_quote(comment)}'")
+            if table_comment and table_comment != table.description:
+                spark.sql(f"COMMENT ON TABLE {name} IS '{_quote(table_comment)}'")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
@@ -94,6 +102,7 @@ class Written:
     table: str
     path: str
     rows: int
+    comment: str | None = None
 
 
 class LayerStore:
@@ -106,25 +115,42 @@ class LayerStore:
     def new_run(self) -> str:
         return new_version()
 
-    def write(self, layer: str, table: str, df: DataFrame, run: str) -> Written:
+    def write(self, layer: str, table: str, df: DataFrame, run: str, table_comment: str | None = None,
+              column_comments: dict[str, str] | None = None) -> Written:
         path = f"{self.root}/{layer}/{table}/v={run}"
-        return Written(layer, table, path, write_counted(df, path))
+        rows = write_counted(with_comments(df, column_comments or {}), path)
+        return Written(layer, table, path, rows, table_comment)
 
-    MANIFEST_SCHEMA = "layer string, table_name string, path string, rows bigint, run string"
+    MANIFEST_SCHEMA = "layer string, table_name string, path string, rows bigint, run string, number bigint"
+
+    def _published(self) -> DataFrame:
+        return self.spark.read.schema(self.MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
+
+    def _next_number(self) -> int:
+        try:
+            last = self._published().agg(F.max("number")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        return (last or 0) + 1
 
     def publish(self, written: list[Written], run: str) -> None:
-        """Record the manifest of this run, then repoint the catalog tables to the new versions."""
-        rows = [(w.layer, w.table, w.path, w.rows, run) for w in written]
+        """Record the manifest of this run, then repoint the catalog tables to the new versions.
+
+        Manifests are numbered as they are recorded, so the latest publish wins however long its run took.
+        """
+        number = self._next_number()
+        rows = [(w.layer, w.table, w.path, w.rows, run, number) for w in written]
         manifest = self.spark.createDataFrame(rows, self.MANIFEST_SCHEMA)
         manifest.coalesce(1).write.json(f"{self.root}/_manifest/publish={run}")
         for w in written:
-            point_table(self.spark, f"{w.layer}.{w.table}", w.path)
+            point_table(self.spark, f"{w.layer}.{w.table}", w.path, table_comment=w.comment)
 
     def current(self) -> DataFrame:
         """The latest published version of every table (layer, table_name, path, rows, run)."""
-        m = self.spark.read.schema(self.MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
-        latest = m.groupBy("layer", "table_name").agg(F.max("publish").alias("publish"))
-        return m.join(latest, ["layer", "table_name", "publish"]).drop("publish")
+        latest = F.max_by(F.struct("path", "rows", "run"), F.struct("number", "run")).alias("latest")
+        return self._published().groupBy("layer", "table_name").agg(latest).select("layer", "table_name", "latest.*")
 
     def table(self, layer: str, table: str) -> DataFrame:
         row = self.current().where((F.col("layer") == layer) & (F.col("table_name") == table)).first()

@@ -12,6 +12,7 @@ from tests.compare import diff
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "sql"
 CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+LOAD_DATE = "2024-01-15"
 TABLES = schemas.BRONZE_FEEDS + schemas.LOOKUPS
 
 
@@ -31,10 +32,12 @@ def dataset(request, sf001, odd):
 @pytest.mark.parametrize("name", CASES)
 def test_matches_sql(spark, dataset, name):
     root, con = dataset
-    cursor = con.execute((SQL_DIR / f"{name}.sql").read_text())
+    statement = (SQL_DIR / f"{name}.sql").read_text()
+    cursor = con.execute(statement)
     expected_columns = [d[0] for d in cursor.description]
     expected = cursor.fetchall()
-    df = getattr(jobs, name)(spark, root)
+    dated = {"as_of": LOAD_DATE} if LOAD_DATE in statement else {}
+    df = getattr(jobs, name)(spark, root, **dated)
     assert df.columns == expected_columns
     actual = [tuple(r) for r in df.collect()]
     assert len(actual) == len(expected), f"{name}: {len(actual)} rows vs {len(expected)}"
