@@ -4,14 +4,14 @@ E-mail and IP addresses, phone and card numbers and hexadecimal secrets are repl
 permutation of all strings of their shape (a Feistel network over their letters or digits).  A permutation
 gives equal entities equal surrogates in every document and different ones different surrogates, with no table
 of entities.  People keep their gender and script: first names are permuted among names of their kind, and
-surnames get new ones.  New surnames could coincide, so all distinct people are checked across the corpus, and
-those who would share a surrogate get another.
+surnames among all spellings with vowels and consonants at the same places.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from ipaddress import IPv4Address
 
@@ -28,8 +28,10 @@ FIRST_NAMES = {
 }
 TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
           "Madame": "f", "Mme": "f", "Señora": "f", "госпожа": "f"}
-#: Syllables of new surnames.
-SYLLABLES = {"latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"], "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"]}
+#: Letters that stand in for each other in surnames; others stay.
+LETTERS = ["aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäåæèéêëìíîïòóôõöøùúûüýāăąēėęěīőœūůű", "çñćčďđğķļľłńņňřśşšţťźżž",
+           "аеёиоуыэюя", "іїє", "бвгджзйклмнпрстфхцчшщ"]
+LETTERS_WITH = {c: letters for letters in LETTERS for c in letters}
 
 WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 NAMED = re.compile(rf"\b(?:({'|'.join(TITLES)})\.? )?(?:({'|'.join(n for names in FIRST_NAMES.values() for n in names)}) )?({WORD})\b")
@@ -41,15 +43,13 @@ PHONE = re.compile(r"(?<![\d+])\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{4
 IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)")
 CARD = re.compile(r"(?<![\d.])(?:\d{4}[ -]){3}\d{1,7}(?!\d)|(?<![\d.])\d{13,19}(?!\d)")
 
-#: People who share a surrogate and get another one, at most; more would mean that names are too short.
-MOST_CLASHES = 100_000
-
 
 class Surrogates:
-    """Surrogates under one secret key.  ``retries`` maps people to how often their surrogate was already taken."""
+    """Surrogates under one secret key."""
 
-    def __init__(self, key: str, retries: dict[str, int] | None = None):
-        self.key, self.retries = blake2b(key.encode(), digest_size=32).digest(), retries or {}
+    def __init__(self, key: str):
+        self.key = blake2b(key.encode(), digest_size=32).digest()
+        self.surname = lru_cache(100_000)(self.surname)
 
     def number(self, *parts: object) -> int:
         return int.from_bytes(blake2b(repr(parts).encode(), key=self.key, digest_size=16).digest(), "big")
@@ -114,9 +114,34 @@ class Surrogates:
         script = "cyrillic" if re.match("[А-яЁё]", last) else "latin"
         pool = next((names for (s, g), names in FIRST_NAMES.items() if first in names), FIRST_NAMES[script, gender or "f"])
         new = self.permuted_name(first, pool) if first else ""
-        value, syllables = self.number("surname", last, self.retries.get(text, 0)), SYLLABLES[script]
-        surname = "".join(syllables[value // len(syllables) ** i % len(syllables)] for i in range(4)).capitalize()
-        return f"{new} {surname}".strip()
+        return f"{new} {self.surname(last)}".strip()
+
+    def surname(self, text: str) -> str:
+        """Another spelling with letters of the same kinds at the same places, different for different surnames.
+
+        The spellings are numbered by a keyed permutation, and each is replaced by the next one, so none stays as it is.
+        """
+        places = [(i, LETTERS_WITH[c.lower()]) for i, c in enumerate(text) if c.lower() in LETTERS_WITH]
+        halves, values, sizes = (places[::2], places[1::2]), [0, 0], [1, 1]
+        for h, half in enumerate(halves):
+            for i, letters in half:
+                values[h] += letters.index(text[i].lower()) * sizes[h]
+                sizes[h] *= len(letters)
+        shape = "".join(letters[0] for _, letters in places)
+        for turn in range(8):
+            h = turn % 2
+            values[h] = (values[h] + self.number("surname", turn, shape, values[1 - h])) % sizes[h]
+        following = (values[0] + sizes[0] * values[1] + 1) % (sizes[0] * sizes[1])
+        values = [following % sizes[0], following // sizes[0]]
+        for turn in reversed(range(8)):
+            h = turn % 2
+            values[h] = (values[h] - self.number("surname", turn, shape, values[1 - h])) % sizes[h]
+        new = list(text)
+        for h, half in enumerate(halves):
+            for i, letters in half:
+                values[h], at = divmod(values[h], len(letters))
+                new[i] = letters[at].upper() if text[i].isupper() else letters[at]
+        return "".join(new)
 
     def permuted_name(self, first: str, pool: list[str]) -> str:
         order = sorted(pool, key=lambda n: self.number("first", n))
@@ -156,23 +181,6 @@ def entities_in(text: str) -> list[tuple[int, int, str, str]]:
     return kept
 
 
-def clashing_people(docs: DataFrame, key: str, retries: dict[str, int]) -> dict[str, int]:
-    """Of the people in all of ``docs``, those whose surrogate belongs to another one, with their next attempt."""
-    names = Surrogates(key, retries)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            people = {p for t in batch["text"].to_pylist() if t and HINT.search(t) for _, _, p in people_in(t)}
-            yield pa.record_batch({"person": pa.array(people, pa.string()), "surrogate": pa.array([names.person(p) for p in people], pa.string())})
-
-    found = docs.select("text").mapInArrow(emit, "person string, surrogate string").distinct()
-    first = found.groupBy("surrogate").agg(F.min("person").alias("holder"), F.count("*").alias("n")).where("n > 1")
-    clashes = found.join(first, "surrogate").where("person <> holder").select("person").limit(MOST_CLASHES + 1).collect()
-    if len(clashes) > MOST_CLASHES:
-        raise ValueError(f"more than {MOST_CLASHES} people share a surrogate")
-    return {row["person"]: retries.get(row["person"], 0) + 1 for row in clashes}
-
-
 def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace all private data in column ``text`` of ``docs`` by surrogates under the secret ``key``.
 
@@ -182,13 +190,9 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     """
     source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"),
                          F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("entities"))
-    retries: dict[str, int] = {}
-    while clashes := clashing_people(source, key, retries):
-        retries |= clashes
-    names = Surrogates(key, retries)
     kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    def replaced(whole: str) -> tuple[str, list[dict]]:
+    def replaced(whole: str, names: Surrogates) -> tuple[str, list[dict]]:
         pieces, marks, done, length = [], [], 0, 0
         for start, end, kind, entity in entities_in(whole):
             surrogate = names.of(kind, entity)
@@ -199,8 +203,9 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
         return ("".join([*pieces, whole[done:]]) if marks else whole), marks
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = Surrogates(key)
         for batch in batches:
-            done = [replaced(t) if t else (t, []) for t in batch["text"].to_pylist()]
+            done = [replaced(t, names) if t else (t, []) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array([t for t, _ in done], pa.string()),
                                               pa.array([m for _, m in done], kinds)], names=["row", "text", "entities"])
 

@@ -110,6 +110,16 @@ def test_surrogates_keep_kind_distinctness_and_clean_text(spark):
     assert len({names.of("phone", f"+1 (212) 555-{i:04}") for i in range(3000)}) == 3000
 
 
+def test_surnames_have_one_surrogate_each(spark):
+    # Invented people.
+    docs = spark.createDataFrame([(0, "Mr Smith"), (1, "Ms Smith"), (2, "John Smith"), (3, "Mrs. Smyth")], DOCS)
+    new = {r.row.doc_id: r.text.split()[-1] for r in private_data.replace_private_data(docs, "k").collect()}
+    assert new[0] == new[1] == new[2] != new[3] and "Smith" not in new.values()
+    names, spellings = private_data.Surrogates("k"), [a + b + c for a in "BCDFG" for b in "aeiouy" for c in ("", *"bcdfghjklmnpqrstvwxz")]
+    changed = [names.surname(s) for s in spellings]
+    assert len(set(changed)) == len(spellings) and not any(a == b for a, b in zip(spellings, changed))
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = spark.createDataFrame([
