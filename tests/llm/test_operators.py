@@ -120,6 +120,21 @@ def test_surnames_have_one_surrogate_each(spark):
     assert len(set(changed)) == len(spellings) and not any(a == b for a, b in zip(spellings, changed))
 
 
+def test_people_by_first_name_initials_and_later_mentions(spark):
+    # Invented mentions.
+    texts = ["Kevin Brown met John F. Kennedy. KENNEDY left.", "Mrs. Anna Schmidt called. Schmidt paid, Anna's bill.", "Pierre Le Goff saw Sean O'Brien",
+             "Peter And The Wolf. And so on", "Zorblax Miller"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    new = {r.row.doc_id: r.text for r in private_data.replace_private_data(docs, "k").collect()}
+    assert not re.search("Kevin|Brown|John|Kennedy|KENNEDY|Anna|Schmidt|Pierre|Goff|Sean|Brien", " ".join(new.values()))
+    first, last, again, once_more = re.fullmatch(r"Mrs\. (\w+) (\w+) called\. (\w+) paid, (\w+)'s bill\.", new[1]).groups()
+    assert (first, last) == (once_more, again)
+    assert re.fullmatch(r"\w+ \w+ met \w+ [A-Z]\. (\w+)\. (\w+) left\.", new[0])[1].upper() in new[0]
+    assert [new[3], new[4]] == texts[3:]
+    found = private_data.replace_private_data(docs, "k", first_names={"own": ["Zorblax", "Quibli"]}).where("row.doc_id = 4").first().text
+    assert found.startswith("Quibli ") and "Miller" not in found
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = spark.createDataFrame([
