@@ -92,33 +92,52 @@ def align(notice: np.ndarray, text: np.ndarray, drift: int, band: int = BAND) ->
     matched = int(best[i][c])
     first = last = -1
     while i and best[i][c]:
-        if c > 1 and best[i][c - 1] == best[i][c]:
+        at = i + drift - band + c - 2
+        if last < 0 and c > 1 and best[i][c - 1] == best[i][c]:  # the earliest end
             c -= 1
-        elif c < width and best[i - 1][c + 1] == best[i][c]:
-            i, c = i - 1, c + 1
-        else:
-            first = i - 1 + drift - band + c - 1
-            last = first if last < 0 else last
+        elif 0 <= at < len(text) and text[at] == notice[i - 1] and best[i - 1][c] + 1 == best[i][c]:  # and the latest beginning
+            first, last = at, at if last < 0 else last
             i -= 1
+        elif best[i - 1][min(c + 1, width)] == best[i][c]:
+            i, c = i - 1, min(c + 1, width)
+        else:
+            c -= 1
     return matched, first, last
 
 
+def band_of(notice: np.ndarray) -> int:
+    return max(BAND, len(notice) // 20)
+
+
+def first_match(notice: np.ndarray, text: np.ndarray, begin: int, low: int, need: int) -> tuple[int, int, int] | None:
+    """Matched words, first and last position of the first match of ``notice`` that begins about ``begin``, at ``low`` or later."""
+    band = band_of(notice)
+    low, high, found = max(low, begin - band), min(len(text), begin + len(notice) + band), None
+    while high - low >= need and np.count_nonzero(np.isin(notice, text[low:high])) >= need:
+        matched, first, last = align(notice, text[low:high], begin - low, band)
+        if matched < need:
+            break
+        found = matched, low + first, low + last
+        high = low + first
+    return found
+
+
 def notices_in(words: Words, t: int, places: list[tuple[int, list[tuple[int, int]]]], index: NoticeIndex,
                least: float) -> list[tuple[str, float, int, int]]:
     """Name, coverage, first and last word of the notices in text ``t``; of overlapping ones, the best matched."""
     text = words.hashes[words.first[t]:words.first[t + 1]]
-    tried, found = defaultdict(list), []
+    begins, found = defaultdict(set), []
     for at, entries in places:
         for notice, offset in entries:
-            drift = at - offset
-            if any(abs(drift - d) <= BAND // 2 for d in tried[notice][-1:]):
-                continue
-            tried[notice].append(drift)
-            matched, first, last = align(index.words[notice], text[max(0, drift - BAND):drift + len(index.words[notice]) + BAND + 1],
-                                         min(drift, BAND))
-            base = max(0, drift - BAND)
-            if matched >= least * len(index.words[notice]):
-                found.append((matched, matched / len(index.words[notice]), base + first, base + last, index.names[notice]))
+            begins[notice].add(at - offset)
+    for notice, starts in begins.items():
+        length, low = len(index.words[notice]), 0
+        for begin in sorted(starts):
+            match = first_match(index.words[notice], text, begin, low, least * length) if begin + length > low else None
+            if match:
+                matched, first, last = match
+                found.append((matched, matched / length, first, last, index.names[notice]))
+                low = last + 1
     kept: list[tuple[str, float, int, int]] = []
     for _, coverage, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
         if all(last < a or first > b for _, _, a, b in kept):

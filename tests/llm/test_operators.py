@@ -215,6 +215,12 @@ def test_license_notices_also_when_changed(spark):
     assert text[found[0].start:found[0].end] == found[0].matched and found[0].matched.startswith("Licensed under")
 
 
+def test_repeated_license_notices_have_a_row_each(spark):
+    docs = spark.createDataFrame([(0, "a.js Released under the MIT License. b.js Released under the MIT License.\nReleased under the MIT License.")], DOCS)
+    found = licenses.scan_licenses(docs).collect()
+    assert [(r.license, r.matched, r.start) for r in found] == [("MIT", "Released under the MIT License", at) for at in (5, 42, 74)]
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_empty_tables(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
