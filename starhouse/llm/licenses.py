@@ -1,15 +1,17 @@
-"""Find licence notices in documents, also when words were changed, added or left out.
+"""Find licence texts and notices in documents, also when words were changed, added or left out.
 
-The notices' runs of three words are hashed and thinned by winnowing (Schleimer, Wilkerson and Aiken,
-2003): of any ``WINNOW`` neighbouring runs at least one stays.  An inverted index from hash to notice picks
-candidate places; a banded alignment of the notice with the words around each place then gives the
-share of the notice that is there, and where it begins and ends.
+A short notice counts only with the words that name its licence (Lesser, NC, the version), so each
+occurrence of one of these is a candidate place.  The runs of three words of long texts are hashed and thinned by
+winnowing (Schleimer, Wilkerson and Aiken, 2003): of any ``WINNOW`` neighbouring runs at least one stays, and an inverted
+index from hash to text picks candidate places.  A banded alignment with the words around each place then gives the share
+of the notice that is there, and where it begins and ends.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,11 @@ from .words import ALPHANUMERIC, Words, in_chunks, words_of
 
 RUN = 3
 WINNOW = 2
-#: Words by which document and notice may drift apart.
+#: Words by which document and notice may drift apart; a twentieth of the notice if that is more.
 BAND = 12
+#: From so many words on, a notice is found by its runs, of which at least the share ``INTACT`` must be there.
+LONG = 60
+INTACT = 0.1
 #: Index entries that are sent to every task, at most.
 MOST_WORDS = 2_000_000
 
@@ -44,6 +49,25 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+
+def hashes_of(words: str) -> np.ndarray:
+    return words_of(pa.array([words], pa.string()), ALPHANUMERIC).hashes
+
+
+#: Words that make another licence of a notice when they are added.
+QUALIFIERS = hashes_of("lesser library affero documentation nc nd sa noncommercial commercial sharealike alike noderivatives noderivs derivatives")
+NAMES = hashes_of("apache mit isc zlib bsd boost cc0 cc creative mozilla eclipse gnu")
+VERSIONS = hashes_of("1 2 3 4 5 6 7 8 9")
+#: Versions as in GPL v3, read as 3.
+V_VERSIONS = hashes_of("v1 v2 v3 v4 v5 v6 v7 v8 v9")
+
+
+def plain_versions(words: np.ndarray) -> np.ndarray:
+    for short, plain in zip(V_VERSIONS, VERSIONS):
+        words = np.where(words == short, plain, words)
+    return words
+
+
 RESULT = "doc_id long, license string, coverage double, start int, end int, matched string"
 
 
@@ -56,21 +80,55 @@ def winnowed(hashes: np.ndarray) -> np.ndarray:
 
 
 class NoticeIndex:
-    """Word hashes of every notice, and an inverted index of their winnowed runs."""
+    """Word hashes of every notice, and inverted indexes of the short ones' words and the long ones' winnowed runs."""
 
-    def __init__(self, notices: list[tuple[str, str]]):
+    def __init__(self, notices: list[tuple[str, str]], least: float):
         words = words_of(pa.array([text for _, text in notices], pa.string()), ALPHANUMERIC)
         self.names = [name for name, _ in notices]
-        self.words = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
+        self.words = [plain_versions(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
+        self.need = [max(1, ceil(least * len(w) - 1e-9)) for w in self.words]
+        self.naming = [np.unique(w[np.isin(w, np.concatenate([QUALIFIERS, NAMES, VERSIONS]))]) if len(w) < LONG else w[:0] for w in self.words]
         hashes, at = words.window_hashes(RUN)
         owner = np.searchsorted(words.first, at, side="right") - 1
-        places = defaultdict(list)
-        for t in range(len(notices)):
-            own, first = hashes[owner == t], at[owner == t] - words.first[t]
-            for i in winnowed(own).tolist():
-                places[int(own[i])].append((t, int(first[i])))
-        self.places = dict(places)
-        self.hashes = np.array(sorted(places), np.uint64)
+        runs, single = defaultdict(list), defaultdict(list)
+        self.least_runs = [0] * len(notices)
+        lengths = words.ends - words.starts
+        for t, own in enumerate(self.words):
+            if len(own) >= LONG:
+                mine, first = hashes[owner == t], at[owner == t] - words.first[t]
+                kept = winnowed(mine).tolist()
+                self.least_runs[t] = INTACT * len({int(mine[i]) for i in kept})
+                for i in kept:
+                    runs[int(mine[i])].append((t, int(first[i])))
+                continue
+            named = np.flatnonzero(np.isin(own, NAMES))
+            # Without a name: of one word more than may be missing, at least one is there.
+            longest = np.argsort(-lengths[words.first[t]:words.first[t + 1]], kind="stable")[:len(own) - self.need[t] + 1]
+            for word in {int(own[i]) for i in (named[:1] if len(named) else longest)}:
+                single[word] += [(t, int(i)) for i in np.flatnonzero(own == np.uint64(word))]
+        self.runs, self.single = dict(runs), dict(single)
+        self.run_hashes, self.single_hashes = np.array(sorted(runs), np.uint64), np.array(sorted(single), np.uint64)
+
+    def places(self, words: Words) -> dict[int, dict[int, list[int]]]:
+        """Per text and notice the words at which the notice may begin."""
+        found: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        seen = defaultdict(set)
+        everywhere = np.arange(len(words.hashes))
+        for known, entries, (hashes, first) in ((self.single_hashes, self.single, (words.hashes, everywhere)),
+                                                (self.run_hashes, self.runs, words.window_hashes(RUN))):
+            if not len(known):
+                continue
+            hit = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+            texts = np.searchsorted(words.first, first[hit], side="right") - 1
+            for i, text in zip(hit.tolist(), texts.tolist()):
+                for notice, offset in entries[int(hashes[i])]:
+                    found[text][notice].append(int(first[i] - words.first[text]) - offset)
+                    if self.least_runs[notice]:
+                        seen[text, notice].add(int(hashes[i]))
+        for (text, notice), runs in seen.items():
+            if len(runs) < self.least_runs[notice]:
+                del found[text][notice]
+        return found
 
 
 def align(notice: np.ndarray, text: np.ndarray, drift: int, band: int = BAND) -> tuple[int, int, int]:
@@ -109,6 +167,16 @@ def band_of(notice: np.ndarray) -> int:
     return max(BAND, len(notice) // 20)
 
 
+def likely_begins(begins: list[int], band: int, least: float) -> list[int]:
+    """Of the places where a long notice may begin, the most frequent of each neighbourhood that ``least`` runs point to."""
+    places, count = np.unique(begins, return_counts=True)
+    total = np.concatenate([[0], np.cumsum(count)])
+    near = total[np.searchsorted(places, places + band, side="right")] - total[np.searchsorted(places, places - band)]
+    places, count = places[near >= least], count[near >= least]
+    groups = np.split(np.arange(len(places)), np.flatnonzero(np.diff(places) > band) + 1)
+    return [int(places[g[np.argmax(count[g])]]) for g in groups if len(g)]
+
+
 def first_match(notice: np.ndarray, text: np.ndarray, begin: int, low: int, need: int) -> tuple[int, int, int] | None:
     """Matched words, first and last position of the first match of ``notice`` that begins about ``begin``, at ``low`` or later."""
     band = band_of(notice)
@@ -122,22 +190,26 @@ def first_match(notice: np.ndarray, text: np.ndarray, begin: int, low: int, need
     return found
 
 
-def notices_in(words: Words, t: int, places: list[tuple[int, list[tuple[int, int]]]], index: NoticeIndex,
-               least: float) -> list[tuple[str, float, int, int]]:
-    """Name, coverage, first and last word of the notices in text ``t``; of overlapping ones, the best matched."""
-    text = words.hashes[words.first[t]:words.first[t + 1]]
-    begins, found = defaultdict(set), []
-    for at, entries in places:
-        for notice, offset in entries:
-            begins[notice].add(at - offset)
-    for notice, starts in begins.items():
-        length, low = len(index.words[notice]), 0
-        for begin in sorted(starts):
-            match = first_match(index.words[notice], text, begin, low, least * length) if begin + length > low else None
+def notices_in(text: np.ndarray, places: dict[int, list[int]], index: NoticeIndex) -> list[tuple[str, float, int, int]]:
+    """Name, coverage, first and last word of the notices in ``text``; of overlapping ones, the best matched."""
+    text, found = plain_versions(text), []
+    for notice, begins in places.items():
+        words, naming, low = index.words[notice], index.naming[notice], 0
+        if len(text) < index.need[notice] or not np.isin(naming, text).all():
+            continue
+        if len(words) >= LONG:
+            begins = likely_begins(begins, band_of(words), index.least_runs[notice])
+        for begin in sorted(set(begins)):
+            if begin + len(words) <= low:
+                continue
+            match = first_match(words, text, begin, low, index.need[notice])
             if match:
                 matched, first, last = match
-                found.append((matched, matched / length, first, last, index.names[notice]))
-                low = last + 1
+                passage = text[first:last + 1]
+                added = np.setdiff1d(passage[np.isin(passage, QUALIFIERS)], words) if len(words) < LONG else ()
+                if np.isin(naming, passage).all() and not len(added):
+                    found.append((2 * matched - len(words), matched / len(words), first, last, index.names[notice]))
+                    low = last + 1
     kept: list[tuple[str, float, int, int]] = []
     for _, coverage, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
         if all(last < a or first > b for _, _, a, b in kept):
@@ -150,28 +222,22 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
 
     Returns a row per notice found: ``doc_id``, ``license``, ``coverage``, ``start`` and ``end`` (character positions, the
     end exclusive) and the ``matched`` passage.  Documents without notice, null and empty ones have no row;
-    repeated rows each have theirs.  Notices of fewer than three words cannot be found.
+    repeated rows each have theirs.
+    A notice shorter than ``LONG`` words needs all words that name its licence and version.
     """
-    index = NoticeIndex(notices)
+    index = NoticeIndex(notices, least)
     if sum(map(len, index.words)) > MOST_WORDS:
         raise ValueError(f"notices of more than {MOST_WORDS} words in all; split them into several scans")
     index = docs.sparkSession.sparkContext.broadcast(index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value.hashes
         for batch in batches:
             rows = []
-            for at, texts in in_chunks(batch["text"]) if len(known) else ():
+            for at, texts in in_chunks(batch["text"]):
                 words = words_of(texts, ALPHANUMERIC)
-                hashes, first = words.window_hashes(RUN)
-                hit = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-                places = defaultdict(list)
-                for i in np.flatnonzero(hit).tolist():
-                    t = int(np.searchsorted(words.first, first[i], side="right")) - 1
-                    places[t].append((int(first[i] - words.first[t]), index.value.places[int(hashes[i])]))
-                for t, found in places.items():
+                for t, places in sorted(index.value.places(words).items()):
                     raw, base = texts[t].as_py().encode(), int(words.bounds[t])
-                    for name, coverage, a, b in notices_in(words, t, found, index.value, least):
+                    for name, coverage, a, b in notices_in(words.hashes[words.first[t]:words.first[t + 1]], places, index.value):
                         start, end = words.starts[words.first[t] + a] - base, words.ends[words.first[t] + b] - base
                         before, inside = len(raw[:start].decode()), raw[start:end].decode()
                         rows.append((batch["doc_id"][at + t].as_py(), name, coverage, before, before + len(inside), inside))

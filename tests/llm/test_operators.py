@@ -221,6 +221,11 @@ def test_repeated_license_notices_have_a_row_each(spark):
     assert [(r.license, r.matched, r.start) for r in found] == [("MIT", "Released under the MIT License", at) for at in (5, 42, 74)]
 
 
+def test_short_license_notice_with_a_changed_word(spark):
+    docs = spark.createDataFrame([(0, "Released under an MIT License."), (1, "released under the driving license")], DOCS)
+    assert [(r.doc_id, r.license, r.coverage) for r in licenses.scan_licenses(docs).collect()] == [(0, "MIT", 0.8)]
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_empty_tables(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
