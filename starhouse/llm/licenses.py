@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 from math import ceil
 
 import numpy as np
@@ -30,23 +31,45 @@ INTACT = 0.1
 #: Index entries that are sent to every task, at most.
 MOST_WORDS = 2_000_000
 
-#: Short and standard notices of common licences: SPDX-style name, text.
+GNU = [("GPL", "General Public", ("1", "2", "3")), ("LGPL", "Library General Public", ("2",)), ("LGPL", "Lesser General Public", ("2.1", "3")),
+       ("AGPL", "Affero General Public", ("3",)), ("GFDL", "Free Documentation", ("1.1", "1.2", "1.3"))]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def gnu_notices() -> Iterator[tuple[str, str]]:
+    for short, full, versions in GNU:
+        for version in versions:
+            name = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+            yield name, f"This work is licensed under the GNU {full} License, version {version}."
+            yield name, (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {full} License as "
+                         f"published by the Free Software Foundation, either version {version} of the License")
+
+
+def creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for short, full in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            scope = {"3.0": "Unported ", "4.0": "International "}.get(version, "")
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {full} {version} {scope}License."
+
+
+#: Standard notices and whole texts of common licences: SPDX-style name, text.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    *((name, f"Released under the {name} License.") for name in ("MIT", "ISC", "Zlib", "BSD-2-Clause", "BSD-3-Clause")),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal Public Domain Dedication."),
+    *((f"MPL-{v}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.1", "2.0")),
+    *((f"{short}-{v}", f"{start} the {full} Public License, version {v}.") for short, full, versions in (("MPL", "Mozilla", ("1.1", "2.0")), ("EPL", "Eclipse", ("1.0", "2.0")))
+      for v in versions for start in ("Licensed under", "This program and the accompanying materials are made available under the terms of")),
+    *gnu_notices(),
+    *creative_commons_notices(),
+    *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name)),
 ]
 
 

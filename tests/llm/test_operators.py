@@ -226,6 +226,18 @@ def test_short_license_notice_with_a_changed_word(spark):
     assert [(r.doc_id, r.license, r.coverage) for r in licenses.scan_licenses(docs).collect()] == [(0, "MIT", 0.8)]
 
 
+def test_license_texts_and_neighbours_are_told_apart(spark):
+    texts = dict(licenses.NOTICES[::-1]) | {n: t for n, t in licenses.NOTICES if len(t) > 600}
+    whole = ["MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "CC0-1.0"]
+    short = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+             "CC-BY-NC-SA-3.0": "Licensed under CC BY-NC-SA 3.0", "LGPL-3.0": "This is licensed under the GNU Lesser General Public License, version 3",
+             "EPL-2.0": "Licensed under the Eclipse Public License v2.0"}
+    cases = [(n, f"Notes. {texts[n]} End.") for n in whole] + list(short.items()) + [(None, texts["MIT"][:200])]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], DOCS)
+    found = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert found == [(i, n) for i, (n, _) in enumerate(cases) if n]
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_empty_tables(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
