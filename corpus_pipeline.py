@@ -30,13 +30,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies keep the document with the smallest id; keep repeated rows once."""
-    groups = near_copies.group_near_copies(docs.select("doc_id", "text"))
-    copies = stage(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    repeated = stage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    """Of each group of exact and near copies keep the row with the smallest ``doc_id``; keep repeated rows once.
+
+    Rows are told apart by an id of their own, so a ``doc_id`` may be null or belong to several texts.
+    """
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "rows")
+    groups = near_copies.group_near_copies(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("row_id"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group"))
+    # Texts without words are in no group; only those repeated with their id are copies.
+    wordless = lambda c: F.when(F.col("group").isNull(), c)
+    ids = rows.select("row_id", "row.doc_id", F.xxhash64("row.text").alias("text_hash"))
+    members = stage(groups.join(ids, "row_id").select("row_id", "doc_id", "group", wordless(F.col("doc_id")).alias("own_id"),
+                                                      wordless(F.col("text_hash")).alias("own_text")), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = members.groupBy("group", "own_id", "own_text").agg(first.alias("row_id")).select("row_id")
+    copies = stage(members.select("row_id").join(kept, "row_id", "left_anti"), "copies")
+    return rows.join(copies, "row_id", "left_anti").select("row.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from starhouse.llm import decontaminate, language, licenses, near_copies, pieces, private_data, quality, simhash, url_filter, warc
 from starhouse.llm.components import connected_components
 
@@ -184,6 +185,16 @@ def test_near_copies_against_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(seed, 60) for seed in (31, 32, 33, 34))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, edited(c, 60)), (None, d), (None, d), (None, prose(35, 60)), (5, b), (6, ""), (6, ""), (7, ""), (8, None)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept if r.doc_id != 3) == sorted(
+        [(1, a), (2, b), (0, d), (0, prose(35, 60)), (6, ""), (7, ""), (8, "")])
+    assert sum(r.doc_id == 3 for r in kept) == 1
+
+
 def test_language_on_held_out_texts(spark):
     speech = {"xx": "shka voru netta bilor", "yy": "água çedo miñon tão", "zz": "quee laar mooi zeen"}  # invented languages
     make = lambda lang, seed: " ".join(random.Random(seed).choices(speech[lang].split(), k=30))
