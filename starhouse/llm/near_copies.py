@@ -21,18 +21,19 @@ shingles and signatures; two shingles of a pair of documents coincide in these a
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .sets import SHARED, Sets, family_links, named_groups, new_sets, sets_of, shared_signatures, shingle_sets, verified
 from .staging import stage
-from .words import NON_SPACE, in_chunks, mix, words_of
+from .words import in_chunks, mix
 
 SHINGLE = 5
 #: Similarity as a fraction: linked when LINK[1] * intersection >= LINK[0] * union.
@@ -43,86 +44,69 @@ BAND = 8
 SHARED_AT_LEAST = np.array([1, 3, 8])
 #: Counters of the shingle sketch, and how many travel together.
 COUNTERS, SLICE = 1 << 24, 1 << 18
-#: Shingles in a block of a family; sets of fewer than LEAST_WEIGHT count as that many, which also bounds the sets of a block.
-BLOCK, LEAST_WEIGHT = 1 << 17, 128
-
-
-@dataclass
-class Sets:
-    """Distinct shingles of some texts, sorted within each text; ``keys`` are equal for equal sets."""
-
-    shingles: np.ndarray
-    owner: np.ndarray
-    sizes: np.ndarray
-    keys: np.ndarray
-
-    def of(self, keep: np.ndarray) -> Sets:
-        """Only the texts in ``keep`` (sorted positions)."""
-        chosen = np.isin(self.owner, keep)
-        return Sets(self.shingles[chosen], np.searchsorted(keep, self.owner[chosen]), self.sizes[keep], self.keys[keep])
-
-
-def shingle_sets(texts: pa.Array) -> Sets:
-    """The distinct runs of five words of each text; its whole word sequence, if it has fewer."""
-    words = words_of(texts, NON_SPACE)
-    shingles, at = words.window_hashes(SHINGLE)
-    owner = np.searchsorted(words.first, at, side="right") - 1
-    counts = np.diff(words.first)
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-    if len(short):
-        shingles = np.concatenate([shingles, np.array([words.whole_hash(t) for t in short.tolist()], np.uint64)])
-        owner = np.concatenate([owner, short])
-    order = np.lexsort((shingles, owner))
-    shingles, owner = shingles[order], owner[order]
-    new = np.ones(len(owner), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1])
-    shingles, owner = shingles[new], owner[new]
-    total = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(mix(shingles), out=total[1:], dtype=np.uint64)
-    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return Sets(shingles, owner, np.diff(ends), mix(total[ends[1:]] - total[ends[:-1]]).view(np.int64))
-
-
-def new_sets(batches: Iterator[pa.RecordBatch], wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Sets]:
-    """The non-empty sets of all texts, each distinct one once in this task."""
-    seen: set[int] = set()
-    for batch in batches:
-        for _, texts in in_chunks(batch["text"]):
-            sets = shingle_sets(texts)
-            keep = [t for t, key in enumerate(sets.keys.tolist()) if sets.sizes[t] and not (key in seen or seen.add(key))]
-            keep = np.array(keep, np.int64)
-            if wanted is not None:
-                keep = keep[wanted(sets.keys[keep])]
-            if len(keep):
-                yield sets.of(keep)
+#: How many tasks' parts of the sketch are added up in one step.
+AT_ONCE = 32
+
+
+DESCRIBED = "doc_id long, size long, key long, task int, slice int, counts binary"
+
+
+class ShingleCounts:
+    """The part of a task in the shingle sketch: a byte per counter, and apart what exceeds it in the few large ones."""
+
+    def __init__(self) -> None:
+        self.low, self.high = np.zeros(COUNTERS, np.uint8), []
 
+    def add(self, shingles: np.ndarray) -> None:
+        place, n = np.unique((shingles & np.uint64(COUNTERS - 1)).astype(np.int32), return_counts=True)
+        total = self.low[place] + n
+        self.low[place] = np.minimum(total, 255)
+        over = total > 255
+        self.high.append((place[over], (total[over] - 255).astype(np.uint32)))
 
-DESCRIBED = "doc_id long, size long, key long, slice int, counts binary"
+    def slices(self) -> Iterator[bytes]:
+        place, n = (np.concatenate(x) for x in zip(*self.high))
+        for at in range(0, COUNTERS, SLICE):
+            part = self.low[at:at + SLICE].astype(np.uint32)
+            inside = (place >= at) & (place < at + SLICE)
+            np.add.at(part, place[inside] - at, n[inside])
+            yield zlib.compress(part.tobytes(), 1)
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and key; at the end the task's part of the shingle sketch, in slices."""
-    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("key", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
-    sketch, seen = np.zeros(COUNTERS, np.uint32), set()
+    schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("key", pa.int64()), ("task", pa.int32()), ("slice", pa.int32()), ("counts", pa.binary())])
+    sketch, seen = None, set()
     for batch in batches:
         for at, texts in in_chunks(batch["text"]):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, SHINGLE)
             fresh = np.array([key not in seen and not seen.add(key) for key in sets.keys.tolist()], bool)
-            counted = sets.shingles[fresh[sets.owner]] & np.uint64(COUNTERS - 1)
-            np.add.at(sketch, counted.astype(np.int64), np.uint32(1))
+            sketch = sketch or ShingleCounts()
+            sketch.add(sets.shingles[fresh[sets.owner]])
             rows = len(texts)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, rows), pa.array(sets.sizes, pa.int64()), pa.array(sets.keys),
-                                              pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], schema=schema)
-    if seen:
-        parts = [zlib.compress(part.tobytes(), 1) for part in sketch.reshape(-1, SLICE)]
-        nothing = pa.nulls(len(parts), pa.int64())
-        yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
-                                         schema=schema)
+                                              pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], schema=schema)
+    nothing, task = pa.nulls(1, pa.int64()), pa.array([TaskContext.get().partitionId()], pa.int32())
+    for number, part in enumerate(sketch.slices() if sketch else []):
+        yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, task, pa.array([number], pa.int32()), pa.array([part], pa.binary())], schema=schema)
 
 
 def added(parts: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(zlib.decompress(p), np.uint32) for p in parts["counts"]], axis=0, dtype=np.uint64)
-    return pd.DataFrame({"slice": parts["slice"].iloc[:1], "counts": [zlib.compress(np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes(), 1)]})
+    total = np.zeros(SLICE, np.uint32)
+    for part in parts["counts"]:
+        more = np.frombuffer(zlib.decompress(part), np.uint32)
+        total += np.minimum(more, ~total)  # stays at the largest number instead of starting anew
+    return pd.DataFrame({"task": parts["task"].iloc[:1] // AT_ONCE, "slice": parts["slice"].iloc[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
+
+
+def add_up(parts: DataFrame) -> DataFrame:
+    """Sum slices (``task``, ``slice``, ``counts``) over all tasks, a few tasks at a time so that no group grows with their number."""
+    tasks = (parts.agg(F.max("task")).first()[0] or 0) + 1
+    while True:
+        parts = parts.groupBy("slice", F.floor(F.col("task") / AT_ONCE)).applyInPandas(added, "task int, slice int, counts binary")
+        tasks = -(-tasks // AT_ONCE)
+        if tasks == 1:
+            return parts
 
 
 def spread_levels(described: DataFrame) -> tuple[np.ndarray, int]:
@@ -130,8 +114,7 @@ def spread_levels(described: DataFrame) -> tuple[np.ndarray, int]:
 
     Also returns up to how many sets a shingle can be in without being told from the usual.
     """
-    partial = described.where("slice IS NOT NULL").select("slice", "counts")
-    summed = partial.groupBy("slice").applyInPandas(added, partial.schema).collect()  # a bounded table: COUNTERS numbers, compressed
+    summed = add_up(described.where("slice IS NOT NULL").select("task", "slice", "counts")).collect()  # a bounded table: COUNTERS numbers, compressed
     levels, usual, few = np.zeros(COUNTERS, np.uint8), None, 0
     for row in summed:
         counts = np.frombuffer(zlib.decompress(row["counts"]), np.uint32).astype(np.float32)
@@ -186,172 +169,6 @@ def signatures(sets: Sets, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(out), np.concatenate(owners)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
-SHARED = "a long, b long, common int, needed int"
-
-
-def shared_signatures(batches: Iterator[pa.RecordBatch], few: int) -> Iterator[pa.RecordBatch]:
-    """From rows (signature, key, size) sorted by signature and key: pairs of keys that share signatures of few sets, with how
-    many they share here and how many they must share in all; for a signature of more than ``few`` sets,
-    (signature, key) for each of them and nulls.  Sets of too different a size are no pair.
-    """
-    nothing = [np.zeros(0, np.int64)] * 3
-    held, crowded = nothing, None  # the last signature's sets so far, or only its value once they are many
-    for batch in batches:
-        signature, key, size = (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
-        if crowded is not None:
-            more = int(np.searchsorted(signature != crowded, True))
-            yield family_rows(signature[:more], key[:more])
-            signature, key, size = signature[more:], key[more:], size[more:]
-            crowded = None if len(signature) else crowded
-        last = int(np.searchsorted(signature, signature[-1])) if len(signature) else 0
-        held = [signature[last:], key[last:], size[last:]]
-        yield from shared_in_groups(signature[:last], key[:last], size[:last], few)
-        if len(np.unique(held[1])) > few:
-            crowded = held[0][0]
-            yield family_rows(*held[:2])
-            held = nothing
-    yield from shared_in_groups(*held, few)
-
-
-def shared_rows(a: np.ndarray, b: np.ndarray, common: pa.Array, needed: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), common, needed], names=["a", "b", "common", "needed"])
-
-
-def family_rows(signature: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-    return shared_rows(signature, key, pa.nulls(len(key), pa.int32()), pa.nulls(len(key), pa.int32()))
-
-
-def shared_in_groups(signature: np.ndarray, key: np.ndarray, size: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """``shared_signatures`` for signatures whose sets are all here."""
-    if len(signature) < 2:
-        return
-    new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])])
-    signature, key, size = signature[new], key[new], size[new]
-    count = np.searchsorted(signature, signature, side="right") - np.searchsorted(signature, signature)
-    many = count > most
-    if many.any():
-        yield family_rows(signature[many], key[many])
-    few = (count > 1) & ~many
-    signature, key, size = signature[few], key[few], size[few]
-    found = []
-    for step in range(1, min(most, len(signature))):
-        smaller, larger = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
-        near = (signature[step:] == signature[:-step]) & (smaller * LINK[1] >= larger * LINK[0])
-        a, b = key[:-step][near], key[step:][near]
-        found.append(np.stack([np.minimum(a, b), np.maximum(a, b), shared_at_least(smaller[near])]))
-    if found:
-        pairs, common = np.unique(np.concatenate(found, axis=1), axis=1, return_counts=True)
-        yield shared_rows(pairs[0], pairs[1], pa.array(common, pa.int32()), pa.array(pairs[2], pa.int32()))
-
-
-def packed(shingles: np.ndarray) -> bytes:
-    """The upper six bytes of each shingle, in ascending order."""
-    return (shingles >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpacked(content: bytes) -> np.ndarray:
-    out = np.zeros((len(content) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(content, np.uint8).reshape(-1, 6)
-    return out.view("<u8").ravel()
-
-
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets are similar enough."""
-    found = np.searchsorted(b, a)
-    common = int(np.count_nonzero(b[np.minimum(found, len(b) - 1)] == a))
-    return LINK[1] * common >= LINK[0] * (len(a) + len(b) - common)
-
-
-def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b, set_a, set_b) that are similar enough, without their sets."""
-    for batch in batches:
-        same = [linked(unpacked(x.as_buffer()), unpacked(y.as_buffer()))
-                for x, y in zip(batch["set_a"], batch["set_b"])]
-        yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-
-def block_groups(block: pd.DataFrame) -> pd.DataFrame:
-    """Compare all sets of a block and return edges (a, b) that connect exactly those reachable through links."""
-    block = block.drop_duplicates("key")
-    keys, sets = block["key"].to_numpy(), [unpacked(s) for s in block["shingles"]]
-    sizes = np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = count[column] > 1
-    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
-        a, b = np.searchsorted(column, [low, low + 2048])
-        part = np.zeros((len(sets), 2048), np.float32)
-        part[row[a:b], column[a:b] - low] = 1
-        common += part @ part.T
-    near = LINK[1] * common >= LINK[0] * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(near, True)
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(near, label[None, :], len(sets)).min(axis=1)
-        least = least[least]
-        if np.array_equal(least, label):
-            break
-        label = least
-    joined = label != np.arange(len(sets))
-    return pd.DataFrame({"a": keys[joined], "b": keys[label[joined]]})
-
-
-def key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that all of ``keys`` pass and few others: a bitmap of 16 bits per key, at most 32 MB."""
-    bits = 1 << min(28, max(20, (16 * keys.count()).bit_length()))
-    place = F.pmod("key", F.lit(bits)) + 1
-    parts = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")).collect())
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for row in parts:
-        piece = np.frombuffer(row["bitmap"], np.uint8)
-        bitmap[(row["part"] - 1) * len(piece):row["part"] * len(piece)] = piece
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    def passes(key: np.ndarray) -> np.ndarray:
-        at = key % bits
-        return (shared.value[at // 8] >> (at % 8).astype(np.uint8)) & 1 == 1
-
-    return passes
-
-
-def sets_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sets (``key``, ``size``, ``shingles``) behind ``keys`` and a few others, each once."""
-    passes = key_filter(keys)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in new_sets(batches, passes):
-            ends = np.concatenate([[0], np.cumsum(sets.sizes)])
-            content = [packed(sets.shingles[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(sets.keys), pa.array(sets.sizes, pa.int64()), pa.array(content, pa.binary())],
-                                             names=["key", "size", "shingles"])
-
-    found = docs.select("text").mapInArrow(emit, "key long, size long, shingles binary")
-    return found.groupBy("key").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose sets are linked."""
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-    return both.mapInArrow(linked_pairs, "a long, b long")
-
-
-def family_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Edges that connect the linked sets within each family (``key``, ``component``)."""
-    weighed = members.join(sets, "key")
-    blocks = weighed.groupBy("component").agg(F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (weighed.join(blocks, "component").withColumn("own", own).withColumn("other", other)
-             .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "shingles"))
-    return dealt.groupBy("component", "i", "j").applyInPandas(block_groups, "a long, b long")
-
-
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by links between texts with a Jaccard similarity of 0.75 or more.
 
@@ -365,34 +182,29 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(levels)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets in new_sets(batches):
+        for sets in new_sets(batches, SHINGLE):
             found, owner = signatures(sets, levels.value)
             yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(16)).view(np.int64)), pa.array(sets.keys[owner]),
                                               pa.array(sets.sizes[owner], pa.int64())], names=["signature", "key", "size"])
 
     signed = docs.select("text").mapInArrow(emit, "signature long, key long, size long")
     shared = stage(signed.repartition("signature").sortWithinPartitions("signature", "key")
-                   .mapInArrow(lambda batches: shared_signatures(batches, few_sets), SHARED), "shared-signatures")
+                   .mapInArrow(lambda batches: shared_signatures(batches, few_sets, LINK, shared_at_least), SHARED), "shared-signatures")
     pairs = shared.where("needed IS NOT NULL").groupBy("a", "b", "needed").agg(F.sum("common").alias("common"))
     pairs = stage(pairs.where("common >= needed").select("a", "b"), "pairs")
     crowded = shared.where("needed IS NULL").select("a", "b")
     families = connected_components(crowded).withColumnRenamed("node", "key")
     families = stage(families.join(crowded.select(F.col("b").alias("key")).distinct(), "key", "left_semi"), "families")
     keys = stage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(families.select("key")).distinct(), "keys")
-    sets = stage(sets_of(docs, keys), "sets")
-    links = family_links(families, sets)
+    sets = stage(sets_of(docs, keys, SHINGLE), "sets")
+    links = family_links(families, sets, LINK)
     # One pair per set first: most others then lie within one group and need no comparison.
     trial = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stage(links.union(verified(trial, sets)), "links")
+    links = stage(links.union(verified(trial, sets, LINK)), "links")
     groups = connected_components(links)
     label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
     open_pairs = (pairs.join(trial, ["a", "b"], "left_anti").join(label("a"), "a", "left").join(label("b"), "b", "left")
                   .where("NOT coalesce(group_a, a) <=> coalesce(group_b, b)").select("a", "b"))
-    links = stage(links.union(verified(open_pairs, sets)), "links")
+    links = stage(links.union(verified(open_pairs, sets, LINK)), "links")
     groups = connected_components(links).withColumnRenamed("node", "key")
-    described = described.where("slice IS NULL").select("doc_id", "size", "key")
-    least = (described.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("least")).join(groups, "key", "left")
-             .withColumn("component", F.coalesce("component", "key")))
-    named = least.join(least.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("key", "component_id")
-    return described.join(named, "key", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return named_groups(described.where("slice IS NULL"), groups)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starhouse.session import scratch_path
 
-from . import decontaminate, language, licenses, near_copies, pieces, private_data, quality, simhash, url_filter, warc
+from . import bottom_k, collocations, decontaminate, hard_negatives as negatives, language, licenses, near_copies, pieces, private_data, quality, simhash, url_filter, warc
 from .staging import stage
 
 
@@ -119,3 +119,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     learned = docs.where(~held_out).select("text", "lang")
     return language.identify(docs.select("doc_id", "text"), learned).select(
         F.col("row.doc_id").alias("doc_id"), held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def sketched_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, found by sketches of its four-word runs, and whether to keep it for its group."""
+    groups = bottom_k.group_by_sketches(table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector and each of its five best positives, the best vectors of other labels that score nearly as high.
+
+    Every seventh vector counts under the next label, so that labels and directions differ somewhere.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"),
+                                                   negatives.integer_vector("embedding", 256).alias("vector"))
+    return negatives.mine_hard_negatives(rows, lambda vec_id: vec_id % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep most closely together."""
+    return collocations.mine_collocations(table(spark, root, "documents").select("lang", "text"))

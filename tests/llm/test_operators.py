@@ -257,4 +257,4 @@ def test_empty_tables(spark, texts):
                   private_data.replace_private_data(docs, "k")):
         assert found.count() == len(texts)
     assert licenses.scan_licenses(docs).count() == 0
-    assert near_copies.shingle_sets(pa.array(texts, pa.string())).sizes.sum() == 0
+    assert near_copies.shingle_sets(pa.array(texts, pa.string()), 5).sizes.sum() == 0
