@@ -26,6 +26,7 @@ from .words import byte_class, in_chunks, mix, words_of
 LONGEST = 4
 #: Share of the documents that propose phrases, and how often a phrase must occur in them for that.
 SAMPLE, PROPOSED_AT = 0.125, 2
+SPELLING_SAMPLES = (1 / 64, 1 / 8)
 #: Punctuation and line ends; no phrase reaches across them.
 BREAKS = ~byte_class([(0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F)])
 WORDS = byte_class([(0x09, 0x09), (0x20, 0x20)]) & ~BREAKS
@@ -115,7 +116,21 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
 
 def spelled(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The words of the phrases behind ``keys`` (``key``, ``language``, ``lang``, ``phrase``), joined by spaces."""
+    """The words of the phrases behind ``keys`` (``key``, ``language``, ``lang``, ``phrase``), joined by spaces.
+
+    Small samples of the documents spell the most frequent phrases and larger ones the next, so each is met a few times only;
+    those still missing are sought in all documents.
+    """
+    found = None
+    for share in SPELLING_SAMPLES:
+        new = stage(spelled_in(docs.sample(share, seed=7), keys).join(keys, "key", "left_semi"), "spelled")
+        keys = stage(keys.join(new, "key", "left_anti"), "unspelled")
+        found = new if found is None else found.union(new)
+    return found.union(spelled_in(docs, keys))
+
+
+def spelled_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those phrases behind ``keys``, and a few others, that occur in ``docs``."""
     wanted = key_filter(keys, marks=4)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

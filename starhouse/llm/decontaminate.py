@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .staging import stage
-from .words import ALPHANUMERIC, Words, in_chunks, words_of
+from .words import ALPHANUMERIC, Words, in_chunks, text_in, words_of
 
 WINDOW = 10
 #: Bytes of window text that are sent to every task at a time.
@@ -103,7 +103,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", blo
     windows = stage(windows.groupBy("window", "width").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-windows")
     total = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("item_ids", ",")))).first()[0] or 0
     blocks = -(-int(total) // block_bytes) or 1
-    found = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"), F.lit(0).alias("n_words"),
+    found = docs.select(F.struct("*").alias("row"), F.lit(0).alias("n_words"),
                         F.array().cast("array<struct<first:int,end:int>>").alias("spans"),
                         F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
@@ -112,26 +112,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", blo
 
         def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at, texts in in_chunks(batch["text"]):
+                for at, texts in in_chunks(text_in(batch, text)):
                     part, words = batch.slice(at, len(texts)), words_of(texts, ALPHANUMERIC)
                     items = [set(i or ()) for i in part["items"].to_pylist()]
                     spans = mark_hits(words, index.value, part["spans"].to_pylist(), items)
                     yield pa.RecordBatch.from_arrays(
-                        [part["row"], part["text"], pa.array(np.diff(words.first), pa.int32()), pa.array(spans, SPANS),
+                        [part["row"], pa.array(np.diff(words.first), pa.int32()), pa.array(spans, SPANS),
                          pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
-                        names=["row", "text", "n_words", "spans", "items"])
+                        names=["row", "n_words", "spans", "items"])
 
         found = found.mapInArrow(scan, found.schema)
         if block + 1 < blocks:
             found = stage(found, "scanned")
-    return found.drop("text")
+    return found
 
 
-def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_words(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """Replace each text by what is left without its spans of words."""
     for batch in batches:
         kept = []
-        for at, texts in in_chunks(batch["text"]):
+        for at, texts in in_chunks(text_in(batch, text)):
             words = words_of(texts, ALPHANUMERIC)
             for t, spans in enumerate(batch["spans"].slice(at, len(texts)).to_pylist()):
                 whole = texts[t].as_py()
@@ -156,5 +156,5 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", l
     found = find_passages(docs, benchmark, text)
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["first"])
     kept = found.where((hit == 0) | (hit <= largest_share * F.col("n_words")))
-    kept = kept.select("row", F.col("row")[text].alias("text"), "spans")
-    return kept.mapInArrow(cut_words, kept.select("row", "text").schema)
+    kept = kept.select("row", "spans", F.lit(None).cast("string").alias("text"))
+    return kept.select("row", "spans").mapInArrow(lambda batches: cut_words(batches, text), kept.select("row", "text").schema)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .words import in_chunks
+from .words import in_chunks, text_in
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -231,12 +231,12 @@ def encode(docs: DataFrame, model: str | None = None, text: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            for at, texts in in_chunks(batch["text"]):
+            for at, texts in in_chunks(text_in(batch, text)):
                 ids = encoder.encode(texts.to_pylist())
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(at, len(ids)), ids], names=["row", "pieces"])
 
-    source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"), F.lit(None).cast("array<int>").alias("pieces"))
-    return source.select("row", "text").mapInArrow(run, source.select("row", "pieces").schema)
+    source = docs.select(F.struct("*").alias("row"), F.lit(None).cast("array<int>").alias("pieces"))
+    return source.select("row").mapInArrow(run, source.schema)
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:

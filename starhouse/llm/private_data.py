@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .words import text_in
+
 #: First names by script and gender.  Names that mostly stand for something else (May, Will, Ruby, Paris) are left out.
 FIRST_NAMES = {
     ("latin", "f"): """
@@ -315,8 +317,8 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", first_na
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surrogates = Surrogates(key, known)
         for batch in batches:
-            done = [replaced(t, surrogates) if t else (t, []) for t in batch["text"].to_pylist()]
+            done = [replaced(t, surrogates) if t else (t, []) for t in text_in(batch, text).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array([t for t, _ in done], pa.string()),
                                               pa.array([m for _, m in done], kinds)], names=["row", "text", "entities"])
 
-    return source.mapInArrow(run, source.schema)
+    return source.select("row").mapInArrow(run, source.schema)

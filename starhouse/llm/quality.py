@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, byte_class, in_chunks, words_of
+from .words import ALPHANUMERIC, byte_class, in_chunks, text_in, words_of
 
 WEIGHTS = 1 << 20
 PUNCTUATION = ~(ALPHANUMERIC | ~byte_class([(0x00, 0x20), (0x7F, 0x7F)]))
@@ -116,15 +116,15 @@ def grade(docs: DataFrame, ratings: DataFrame, highest: int, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in in_chunks(batch["text"]):
+            for at, texts in in_chunks(text_in(batch, text)):
                 tails = model.value.tails(texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(tails) + 1, dtype=np.int32) * highest), pa.array(tails.ravel()))
                 yield pa.RecordBatch.from_arrays([batch["row"].slice(at, len(texts)), pa.array(tails.sum(axis=1)), lists],
                                                  names=["row", "expected_grade", "tails"])
 
-    source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"), F.lit(0.0).alias("expected_grade"),
+    source = docs.select(F.struct("*").alias("row"), F.lit(0.0).alias("expected_grade"),
                          F.array().cast("array<double>").alias("tails"))
-    return source.select("row", "text").mapInArrow(run, source.select("row", "expected_grade", "tails").schema)
+    return source.select("row").mapInArrow(run, source.schema)
 
 
 #: Grades of rated documents: abusive, poor, good.

@@ -60,15 +60,16 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def with_next(rows: DataFrame, order: str, ties: list[str], following: dict[str, str]) -> DataFrame:
-    """Add, from the next row by ``order`` (a number; then ``ties``), the columns that ``following`` maps to new names.
+    """Add, from the next row by ``order`` (an integer, null first; then ``ties``), the columns that ``following`` maps to new names.
 
     The last row is followed by the first.  Rows are dealt to ranges of ``order`` with about equally many
     rows; the first row of each range is copied into the range before, so no window spans the table.
     """
     spark = rows.sparkSession
-    key = F.coalesce(F.col(order).cast("double"), F.lit(float("-inf")))
+    none = -2 ** 63
+    key = F.coalesce(F.col(order).cast("long"), F.lit(none))
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    known = rows.select(key.alias("k")).where("k > double('-Infinity')")
+    known = rows.select(key.alias("k")).where(F.col("k") > none)
     cuts = sorted(set(known.approxQuantile("k", [i / parts for i in range(1, parts)], 0.1 / parts))) if parts > 1 else []
     cuts = F.lit(cuts) if cuts else F.array().cast("array<double>")
     ranged = rows.withColumn("_k", key).withColumn("_range", F.size(F.filter(cuts, lambda c: c <= F.col("_k"))))
@@ -76,7 +77,7 @@ def with_next(rows: DataFrame, order: str, ties: list[str], following: dict[str,
     if not starts:
         return rows.select("*", *(F.col(c).alias(n) for c, n in following.items()))
     places = [r["_range"] for r in starts]
-    first_at = F.array_position(F.lit([r["k"] for r in starts]), F.col("_k"))
+    first_at = F.array_position(F.array(*[F.lit(r["k"]).cast("long") for r in starts]), F.col("_k"))
     before = F.get(F.lit([places[-1], *places[:-1]]), (first_at - 1).cast("int"))
     copies = F.array(F.struct(F.col("_range").alias("part"), F.lit(0).alias("lap"), F.lit(False).alias("copy")),
                      F.when(first_at > 0, F.struct(before.alias("part"), (first_at == 1).cast("int").alias("lap"),

@@ -130,6 +130,11 @@ def words_of(texts: pa.Array, member: np.ndarray) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds).astype(np.int64), bounds)
 
 
+def text_in(batch: pa.RecordBatch, column: str) -> pa.Array:
+    """``column`` of the struct ``row`` as text; read from there, a text travels to Python only once."""
+    return batch["row"].field(column).cast(pa.string())
+
+
 def in_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Slices of about ``limit`` bytes (at least one whole text each) with their first position.
 

@@ -39,6 +39,11 @@ def test_next_row_and_fingerprints(spark):
     led = {r.doc_id: r.following for r in simhash.with_next(rows, "doc_id", ["text"], {"text": "following"}).collect()}
     assert led == {i * i: f"t{(i + 1) % 30}" for i in range(30)}
     assert simhash.with_next(rows.where("doc_id < 0"), "doc_id", [], {"text": "following"}).count() == 0
+    # Ids so close that they are equal as floating-point numbers, and a missing one, which comes first.
+    close = spark.createDataFrame([(2 ** 60 + i, "z" * (9 - i)) for i in range(6)] + [(None, "none")], DOCS).repartition(3)
+    led = {r.text: r.following for r in simhash.with_next(close, "doc_id", ["text"], {"text": "following"}).collect()}
+    texts = ["none", *("z" * (9 - i) for i in range(6))]
+    assert led == dict(zip(texts, texts[1:] + texts[:1]))
     base = prose(1, 300)
     texts = spark.createDataFrame([(0, base), (1, base), (2, edited(base, 60)), (3, prose(2, 300)), (4, None), (5, "")], DOCS)
     found = {r.doc_id: r.fingerprint for r in simhash.fingerprints(texts, "text", ["doc_id"]).collect()}
