@@ -22,11 +22,11 @@ from starhouse.operators.enrich import attach_coordinates, expand_code, join_ord
 from starhouse.operators.impute import MILESTONES, impute_global_median, median_gaps as gaps_of, repair_timeline, \
     median_gaps_micros, training_orders
 from starhouse.operators.keys import surrogate_key
-from starhouse.plans import gold, quality, reports, service, silver, warehouse
+from starhouse.plans import forecast, gold, people, quality, reports, service, silver, star_loads, warehouse
 from starhouse.plans.silver import LazyTables
-from starhouse.session import checkpoint_dir
+from starhouse.session import checkpoint_dir, scratch_path
 from starhouse.sources.feeds import read_feed
-from starhouse.sources.store import LayerStore, overwrite_table
+from starhouse.sources.store import LayerStore, new_version, overwrite_table
 
 ALL_FEEDS = schemas.BRONZE_FEEDS + schemas.LOOKUPS
 
@@ -609,3 +609,36 @@ def publish_gold(spark: SparkSession, root: str, as_of: dt.date | str | None = N
     store.publish(written, run)
     stored = {w.table: spark.read.parquet(w.path) for w in written}
     return warehouse.publish_gold(stored, store)
+
+
+# history and planning ---------------------------------------------------------------
+
+def load_gold_incrementally(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Add the sales of each purchase year to a star whose keys never change; the facts of all loads.
+
+    ``path`` names an existing star to go on with; by default a new one is started in the warehouse folder.
+    """
+    star = star_loads.GrowingStar(spark, path or f"{warehouse_root(spark)}/growing-star/{new_version()}")
+    star_loads.load_by_year(star, read_feed(spark, root, "order_items"), read_feed(spark, root, "shop_orders"), _gold_silver(spark, root))
+    facts = star.table("facts")
+    if facts is None:
+        raise ValueError("there are no orders to load")
+    return facts
+
+
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Where each person lived and when, as periods without gaps."""
+    return people.address_history(read_feed(spark, root, "shop_orders"), read_feed(spark, root, "customers"))
+
+
+def buyers_in_any_range(spark: SparkSession, root: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Distinct buyers in each range of days, by default all ranges of whole months, from stored daily sketches."""
+    path = scratch_path(spark, "daily-buyers")
+    people.store_daily_buyers(read_feed(spark, root, "shop_orders"), read_feed(spark, root, "customers"), path)
+    return people.buyers_in_ranges(spark, path, people.month_ranges(spark, path) if ranges is None else ranges)
+
+
+def forecast_category_sales(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2023, 10, 1)) -> DataFrame:
+    """The next three months' sales of each product category, beside what was sold."""
+    sales = forecast.category_sales(*(read_feed(spark, root, t) for t in ("order_items", "shop_orders", "products")))
+    return forecast.forecast_sales(sales, cutoff)

@@ -168,6 +168,7 @@ def order_totals(items: DataFrame) -> DataFrame:
 def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose payments miss their goods plus freight, or that lack payments or items.
 
+    An order whose payments have no value at all does not add up either; what it paid and the difference are NULL.
     Both sides are aggregated per order before the full outer join, so a
     hot order never multiplies rows.
     """
@@ -176,7 +177,7 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     j = goods.join(paid, "order_id", "full")
     issue = (F.when(F.col("_p").isNull(), "no_payment")
              .when(F.col("_i").isNull(), "no_items")
-             .when(F.col("paid") != F.col("items_total"), "mismatch"))
+             .when(~F.col("paid").eqNullSafe(F.col("items_total")), "mismatch"))
     return (j.select("order_id", "items_total", "paid", (F.col("paid") - F.col("items_total")).alias("difference"),
                      issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
