@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .sets import SHARED, Link, family_links, named_groups, packed, sets_of, shared_signatures, shingle_sets, unpacked, verified
-from .staging import stage
+from .staging import bound_batches, stage
 from .words import in_chunks
 
 SHINGLE = 4
@@ -88,6 +88,7 @@ def group_by_sketches(docs: DataFrame, link: Link = LINK) -> DataFrame:
     similarity, not for less.  Null, empty and blank texts have no shingles and link with nothing; a text of fewer than four words is one
     shingle.  Repeated rows are repeated in the result.  Texts of any length are read whole, and no document or link is left out for being in a large group.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(docs.mapInArrow(describe, DESCRIBED), "sketches")
     sketched = described.where("sketch IS NOT NULL").select("key", "size", "sketch")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .filters import key_filter
-from .staging import stage
+from .staging import bound_batches, stage
 from .words import byte_class, in_chunks, mix, words_of
 
 LONGEST = 4
@@ -190,6 +190,7 @@ def mine_collocations(docs: DataFrame, least: int = 30, most: int = 2000, absorb
     Null texts have no words, and a null language is called ``und``.  Repeated rows count each time.  Texts of any length are
     read whole, in memory that follows the longest one.  Without frequent phrases there are no rows.
     """
+    bound_batches(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     docs = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("language"))
     found = frequent_phrases(docs, least)

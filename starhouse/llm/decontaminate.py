@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import stage
+from .staging import bound_batches, stage
 from .words import ALPHANUMERIC, Words, in_chunks, text_in, words_of
 
 WINDOW = 10
@@ -98,6 +98,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", blo
     match nothing, and an item without an id marks words but is not listed.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     windows = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
                .mapInArrow(item_windows, "window binary, width int, item_id string"))
     windows = stage(windows.groupBy("window", "width").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "item-windows")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .sets import SHARED, Sets, family_links, named_groups, new_sets, sets_of, shared_signatures, shingle_sets, verified
-from .staging import stage
+from .staging import bound_batches, stage
 from .words import in_chunks, mix
 
 SHINGLE = 5
@@ -176,6 +176,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no shingles and link with nothing.  Repeated rows are repeated in the
     result; rows that share a ``doc_id`` but not a text are told apart.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(docs.mapInArrow(describe, DESCRIBED), "shingle-counts")
     levels, few_sets = spread_levels(described)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from .staging import bound_batches
 from .words import in_chunks, text_in
 
 SPACE = "▁"
@@ -226,6 +227,7 @@ def encode(docs: DataFrame, model: str | None = None, text: str = "text") -> Dat
 
     A null text has null pieces, an empty one none.  ``model`` is a SentencePiece BPE model file that the driver can read.
     """
+    bound_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model or default_model()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

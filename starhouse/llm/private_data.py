@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .staging import bound_batches
 from .words import text_in
 
 #: First names by script and gender.  Names that mostly stand for something else (May, Will, Ruby, Paris) are left out.
@@ -299,6 +300,7 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", first_na
     and end of the surrogate in the new text, in characters).  Texts without private data, null and empty ones stay
     as they are.  People are found by ``titles`` and by ``first_names``, lists by kind; a first name gets another of its kind.
     """
+    bound_batches(docs.sparkSession)
     source = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"),
                          F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("entities"))
     known = Names(first_names, titles)

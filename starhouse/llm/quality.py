@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .staging import bound_batches
 from .words import ALPHANUMERIC, byte_class, in_chunks, text_in, words_of
 
 WEIGHTS = 1 << 20
@@ -107,6 +108,7 @@ def grade(docs: DataFrame, ratings: DataFrame, highest: int, text: str = "text",
     that has several.  At most ``largest_sample`` rated documents are learned from.  A null or empty text has no features
     and gets the grade that the thresholds alone suggest.
     """
+    bound_batches(docs.sparkSession)
     rated = (ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(largest_sample))
     sample = docs.select("doc_id", F.col(text).cast("string").alias("text")).join(F.broadcast(rated), "doc_id")
