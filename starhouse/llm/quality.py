@@ -54,16 +54,26 @@ class OrdinalModel:
         return logistic(score[:, None] - self.thresholds[None, :])
 
 
-def fit(texts: pa.Array, grades: np.ndarray, highest: int, rounds: int = 200, rate: float = 0.05, penalty: float = 2e-4) -> OrdinalModel:
-    """Maximum likelihood by Adam over the whole sample, for grades 0 to ``highest``.
+def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct features of each rated text, as 4-byte numbers: what the model learns from, at most 4 MB a text."""
+    for batch in batches:
+        for at, texts in in_chunks(batch["text"]):
+            text, feature = features(texts)
+            ends = np.searchsorted(text, np.arange(len(texts) + 1))
+            lists = [feature[a:b].astype(np.int32).tobytes() for a, b in zip(ends, ends[1:])]
+            rows = batch.slice(at, len(texts))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["grade"], pa.array(lists, pa.binary())], names=["doc_id", "grade", "features"])
+
+
+def fit(found: list[bytes], grades: np.ndarray, highest: int, rounds: int = 200, rate: float = 0.05, penalty: float = 2e-4) -> OrdinalModel:
+    """Maximum likelihood by Adam over the features ``found`` in all sampled texts, for grades 0 to ``highest``.
 
     Without any rated text, every text gets the highest grade.
     """
     if not len(grades):
         return OrdinalModel(np.zeros(WEIGHTS), np.full(highest, -np.inf))
-    parts = [(at, *features(part)) for at, part in in_chunks(texts)]
-    text = np.concatenate([at + t for at, t, _ in parts])
-    feature = np.concatenate([f for _, _, f in parts])
+    text = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) // 4 for f in found])
+    feature = np.frombuffer(b"".join(found), np.int32)
     common = np.bincount(feature, minlength=WEIGHTS) >= LEAST_DOCUMENTS
     text, feature = text[common[feature]], feature[common[feature]]
     used, column = np.unique(feature, return_inverse=True)
@@ -112,8 +122,10 @@ def grade(docs: DataFrame, ratings: DataFrame, highest: int, text: str = "text",
     rated = (ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(largest_sample))
     sample = docs.select("doc_id", F.col(text).cast("string").alias("text")).join(F.broadcast(rated), "doc_id")
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(largest_sample).select("text", "grade").toArrow()
-    model = fit(sample["text"].combine_chunks(), sample["grade"].to_numpy().astype(np.int64), highest)
+    kinds = f"doc_id {dict(sample.dtypes)['doc_id']}, grade {dict(sample.dtypes)['grade']}, features binary"
+    sample = sample.select("doc_id", "grade", "text").mapInArrow(described, kinds)
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(largest_sample).select("features", "grade").toArrow()
+    model = fit(sample["features"].to_pylist(), sample["grade"].to_numpy().astype(np.int64), highest)
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
