@@ -33,7 +33,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NONE = np.iinfo(np.int32).max
 #: Characters of words that are matched together, and words that a task remembers.
-MATCHED, REMEMBERED = 200_000, 500_000
+MATCHED, REMEMBERED = 50_000, 150_000
 #: Longer words (texts without spaces) are relaxed one by one with a heap.
 LONG = 64
 
