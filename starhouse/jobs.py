@@ -22,7 +22,7 @@ from starhouse.operators.enrich import attach_coordinates, expand_code, join_ord
 from starhouse.operators.impute import MILESTONES, impute_global_median, median_gaps as gaps_of, repair_timeline, \
     median_gaps_micros, training_orders
 from starhouse.operators.keys import surrogate_key
-from starhouse.plans import forecast, gold, people, quality, reports, service, silver, star_loads, warehouse
+from starhouse.plans import breaks, forecast, gold, people, positions, quality, reports, service, silver, star_loads, warehouse
 from starhouse.plans.silver import LazyTables
 from starhouse.session import checkpoint_dir, scratch_path
 from starhouse.sources.feeds import read_feed
@@ -642,3 +642,13 @@ def forecast_category_sales(spark: SparkSession, root: str, cutoff: dt.date = dt
     """The next three months' sales of each product category, beside what was sold."""
     sales = forecast.category_sales(*(read_feed(spark, root, t) for t in ("order_items", "shop_orders", "products")))
     return forecast.forecast_sales(sales, cutoff)
+
+
+def find_sales_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a product category's sales moved to a new level, with mean weekly sales before and after."""
+    return breaks.sales_breaks(forecast.category_sales(*(read_feed(spark, root, t) for t in ("order_items", "shop_orders", "products"))))
+
+
+def locate_zips(spark: SparkSession, root: str) -> DataFrame:
+    """A position for every ZIP prefix of customers and sellers that stray GPS samples do not move."""
+    return positions.locate_zips(*(read_feed(spark, root, t) for t in ("customers", "sellers", "geolocation")))
