@@ -7,6 +7,7 @@ arithmetic wraps modulo 2**64, as unsigned 64-bit integers do.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -135,6 +136,14 @@ def text_in(batch: pa.RecordBatch, column: str) -> pa.Array:
     return batch["row"].field(column).cast(pa.string())
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.  Workers live on from job to job, and would keep what their largest batch once took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def in_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Slices of about ``limit`` bytes (at least one whole text each) with their first position.
 
@@ -148,3 +157,4 @@ def in_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         end = max(at + 1, int(np.searchsorted(total, total[at] + limit, side="right")) - 1)
         yield at, texts.slice(at, end - at)
         at = end
+    give_back_memory()
