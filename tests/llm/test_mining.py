@@ -44,6 +44,18 @@ def test_sketched_groups(spark):
     assert bottom_k.group_by_sketches(table.where("doc_id < 0")).count() == 0
 
 
+def test_a_passage_in_many_documents_does_not_have_all_of_them_compared(spark, monkeypatch):
+    passage = " ".join(f"common{i}" for i in range(40))
+    texts = [f"{passage} " + " ".join(f"own{d}x{i}" for i in range(20)) for d in range(60)]
+    texts += [f"{texts[7]} end", f"{texts[9]} end"]
+    compared = []
+    in_blocks = bottom_k.family_links
+    monkeypatch.setattr(bottom_k, "family_links", lambda members, *a: (compared.append(members.count()), in_blocks(members, *a))[1])
+    found = bottom_k.group_by_sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d for d in range(60)} | {60: 7, 61: 9}
+    assert compared == [0]
+
+
 def test_shingle_counts_of_many_tasks_add_up_in_steps(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "AT_ONCE", 32)
     one = zlib.compress(np.full(near_copies.SLICE, 3, np.uint32).tobytes(), 1)
