@@ -1,6 +1,7 @@
 """Stored layers: single tables are replaced in place, described in full, and the latest publish is the one read."""
 
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
@@ -61,3 +62,23 @@ def test_time_reports_move_item_lines_only_to_their_order(spark, sf001):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not [line for line in moved if "hashpartitioning(seller_id" in line or "hashpartitioning(product_id" in line]
     assert not [line for line in moved if "hashpartitioning(order_id" in line and "grain" in line]
+
+
+@pytest.mark.parametrize("job", [
+    "fact_sales",
+])
+def test_without_a_warehouse_dir_a_cluster_keeps_tables_in_the_shared_folder(job, monkeypatch, tmp_path):
+    class Stored(Exception):
+        pass
+
+    def store_at(*args, **_):
+        raise Stored(next(a for a in args if isinstance(a, str) and "/" in a))
+
+    monkeypatch.chdir(tmp_path)
+    for writer in ("jobs.LayerStore", "jobs.overwrite_table", "plans.star_loads.GrowingStar"):
+        monkeypatch.setattr(f"starhouse.{writer}", store_at)
+    monkeypatch.setattr(jobs, "read_feed", lambda *_: None)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: "/shared/of-this-session"), conf={
+        "spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse", "spark.checkpoint.dir": "hdfs://store/shared"})
+    with pytest.raises(Stored, match="^hdfs://store/shared/starhouse"):
+        getattr(jobs, job)(cluster, "feeds")
