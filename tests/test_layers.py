@@ -71,6 +71,7 @@ def test_time_reports_move_item_lines_only_to_their_order(spark, sf001):
     "overwrite_table_rerun",
     "publish_gold",
     "silver_category_translation",
+    "silver_customers",
 ])
 def test_without_a_warehouse_dir_a_cluster_keeps_tables_in_the_shared_folder(job, monkeypatch, tmp_path):
     class Stored(Exception):
