@@ -77,6 +77,7 @@ def test_time_reports_move_item_lines_only_to_their_order(spark, sf001):
     "silver_orders",
     "silver_payments",
     "silver_products",
+    "silver_reviews",
 ])
 def test_without_a_warehouse_dir_a_cluster_keeps_tables_in_the_shared_folder(job, monkeypatch, tmp_path):
     class Stored(Exception):
