@@ -78,6 +78,7 @@ def test_time_reports_move_item_lines_only_to_their_order(spark, sf001):
     "silver_payments",
     "silver_products",
     "silver_reviews",
+    "silver_sellers",
 ])
 def test_without_a_warehouse_dir_a_cluster_keeps_tables_in_the_shared_folder(job, monkeypatch, tmp_path):
     class Stored(Exception):
