@@ -1,5 +1,6 @@
 """Stored layers: single tables are replaced in place, described in full, and the latest publish is the one read."""
 
+import os
 import tempfile
 from types import SimpleNamespace
 
@@ -95,3 +96,12 @@ def test_without_a_warehouse_dir_a_cluster_keeps_tables_in_the_shared_folder(job
         "spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse", "spark.checkpoint.dir": "hdfs://store/shared"})
     with pytest.raises(Stored, match="^hdfs://store/shared/starhouse"):
         getattr(jobs, job)(cluster, "feeds")
+
+
+def test_a_cluster_keeps_tables_in_the_shared_folder_after_the_process_moved(spark, monkeypatch, tmp_path):
+    conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs://store/shared"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://cluster:7077", _jvm=spark.sparkContext._jvm), conf=conf)
+    monkeypatch.chdir(tmp_path)
+    assert jobs.warehouse_root(cluster) == "hdfs://store/shared/starhouse"
+    conf["spark.sql.warehouse.dir"] = "file:/mnt/shared/spark-warehouse"
+    assert jobs.warehouse_root(cluster) == "file:/mnt/shared/spark-warehouse/starhouse"
